@@ -1,0 +1,5 @@
+"""DuckDB SQL stating what some queries return, used to cross-check them."""
+
+
+def oracle_sql() -> dict[str, str]:
+    return {}
