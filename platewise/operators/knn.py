@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from platewise.functions.geo import EARTH_RADIUS_MILES, distance_miles
 from platewise.operators.nearest import answer_order
 
-# Edge of a base-level cell in degrees (about 0.7 mile of latitude), and the
-# growth factor of the cell edge from one level to the next.
-BASE_CELL_DEGREES = 0.01
+# Smallest cell edge in degrees (about 40 feet), and the growth factor of the
+# cell edge from one level to the next. The base edge adapts to the data.
+MIN_CELL_DEGREES = 0.0001
 LEVEL_GROWTH = 3
 # Rounding step of distances in miles: a restaurant further than the k-th
 # distance plus this step cannot tie with or beat it.
@@ -107,8 +107,18 @@ def _level(points: DataFrame, located: DataFrame, cell: float,
     return top.withColumn("_exact", exact)
 
 
+def _base_cell(bbox: tuple[float, float, float, float], n_located: int,
+               mean_k: float) -> float:
+    """Cell edge whose 3 x 3 square holds about twice the mean ``k`` restaurants
+    at the average density of the data, so most points are exact at level 0."""
+    height = max(bbox[1] - bbox[0], MIN_CELL_DEGREES)
+    width = max(bbox[3] - bbox[2], MIN_CELL_DEGREES)
+    square = height * width * min(1.0, 2.0 * mean_k / n_located)
+    return max(MIN_CELL_DEGREES, math.sqrt(square) / 3)
+
+
 def nearest_for_points(points: DataFrame, latest: DataFrame,
-                       base_cell: float = BASE_CELL_DEGREES) -> DataFrame:
+                       base_cell: float | None = None) -> DataFrame:
     """Top ``_k`` restaurants for each distinct point (``_qlat``, ``_qlon``, ``_k``).
 
     Returns ``_qlat, _qlon, rank`` and the answer columns, ranks 1..k in
@@ -123,14 +133,19 @@ def nearest_for_points(points: DataFrame, latest: DataFrame,
     pending = points.where(F.col("_k") > 0)
     if n_located:
         bbox = tuple(float(x) for x in stats[:4])
-        extent = max(bbox[1] - bbox[0], bbox[3] - bbox[2], base_cell)
-        cell = base_cell
+        cell = base_cell or _base_cell(bbox, n_located,
+                                       points.agg(F.avg("_k")).first()[0] or 1.0)
+        pending = pending.checkpoint(eager=True)
         for _ in range(MAX_LEVELS):
             if pending.isEmpty():
                 break
             level = _level(pending, located, cell, bbox).checkpoint(eager=True)
-            answers.append(level.where("_exact"))
-            pending = level.where(~F.col("_exact")).select(*POINT, "_k").distinct()
+            exact = level.where("_exact")
+            answers.append(exact)
+            # A point with no candidate at this level has no row in ``level``,
+            # so the next level takes every pending point not yet exact.
+            pending = (pending.join(exact.select(*POINT).distinct(), POINT, "left_anti")
+                       .checkpoint(eager=True))
             cell *= LEVEL_GROWTH
     cols = [*POINT, "rank", *ANSWER_COLUMNS]
     result = None
@@ -159,7 +174,7 @@ def nearest_for_points(points: DataFrame, latest: DataFrame,
 
 
 def closest_restaurants_batch(requests: DataFrame, latest: DataFrame,
-                              base_cell: float = BASE_CELL_DEGREES) -> DataFrame:
+                              base_cell: float | None = None) -> DataFrame:
     """For each request ``(request_id, latitude, longitude, num_scores)``, its
     ``num_scores`` closest restaurants with ``rank`` 1, 2, ...
 
@@ -174,9 +189,3 @@ def closest_restaurants_batch(requests: DataFrame, latest: DataFrame,
     return (req.join(answers, POINT)
             .where(F.col("rank") <= F.col("_n"))
             .select("request_id", F.col("rank").cast("int").alias("rank"), *ANSWER_COLUMNS))
-
-
-def level_count(extent_degrees: float, base_cell: float = BASE_CELL_DEGREES) -> int:
-    """Upper bound of grid levels for data spanning ``extent_degrees``."""
-    return 1 + max(0, math.ceil(math.log(max(extent_degrees, base_cell) / base_cell,
-                                         LEVEL_GROWTH)))

@@ -8,12 +8,10 @@ stores them once per set of input files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions import typing as TY
 from platewise.operators import geocoding as G
-from platewise.operators import knn as K
 from platewise.operators import nearest as N
 from platewise.operators import quality as Q
 from platewise.operators import staging as ST
@@ -351,10 +349,8 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closest_restaurants_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest restaurants for every usable request."""
-    w = warehouse(spark, data_dir)
-    valid = validate_score_requests(spark, data_dir)
-    return K.closest_restaurants_batch(valid.where(N.answerable(valid)), w.latest())
+    """The closest restaurants for every usable request (grid k-nearest join)."""
+    return warehouse(spark, data_dir).table("request_answers")
 
 
 def serve_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

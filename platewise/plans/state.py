@@ -55,6 +55,7 @@ class Warehouse:
             "refreshed_violations": self._refreshed_violations,
             "current_inspections": self._current_inspections,
             "latest_inspections": self._latest_inspections,
+            "request_answers": self._request_answers,
         }
 
     # -- landed tables ----------------------------------------------------------
@@ -109,6 +110,11 @@ class Warehouse:
     def _latest_inspections(self) -> DataFrame:
         return N.latest_per_key(self.table("current_inspections"))
 
+    def _request_answers(self) -> DataFrame:
+        from platewise.operators import knn as K
+        valid = N.validate_requests(self.landed("score_requests"))
+        return K.closest_restaurants_batch(valid.where(N.answerable(valid)), self.latest())
+
     # -- shorthands -------------------------------------------------------------
 
     def current_inspections(self) -> DataFrame:

@@ -48,3 +48,44 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (empty when ``path`` does not exist), sorted by name."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file atomically: to a hidden name, then rename."""
+    fs, p = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    fs.rename(tmp, p)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Visible files directly under ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = (str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile())
+    return sorted(n for n in names if not n.rsplit("/", 1)[-1].startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    fs, p = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
