@@ -151,6 +151,9 @@ def register_sql_function(spark: SparkSession, latest: DataFrame,
     order = "distance ASC NULLS LAST, permit_number ASC NULLS LAST"
     columns = ("permit_number, restaurant, address, city, state, zipcode, "
                "inspection_date, score, latitude, longitude, distance")
+    # A negative k raises when the rows are ranked (raise_error is never folded away).
+    checked_k = ("CASE WHEN k < 0 THEN raise_error('the number of results must not be "
+                 "negative') ELSE k END")
     spark.sql(f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(lat DOUBLE, lon DOUBLE, k INT)
 RETURNS TABLE (restaurant STRING, address STRING, city STRING, state STRING,
@@ -166,7 +169,6 @@ WITH located AS (
                   + cos(radians(lat)) * cos(radians(CAST(latitude AS DOUBLE)))
                   * pow(sin(radians(CAST(longitude AS DOUBLE) - lon) / 2), 2) AS h
         FROM {source_view})
-  WHERE assert_true(k IS NULL OR k >= 0, 'the number of results must not be negative') IS NULL
 ),
 bucketed AS (
   SELECT *, row_number() OVER (PARTITION BY pmod(hash(permit_number), 64)
@@ -175,12 +177,12 @@ bucketed AS (
 ),
 ranked AS (
   SELECT *, row_number() OVER (ORDER BY {order}) AS overall_rank
-  FROM bucketed WHERE bucket_rank <= k
+  FROM bucketed WHERE bucket_rank <= {checked_k}
 )
 SELECT restaurant, address, city, state, zipcode, inspection_date, score,
        latitude, longitude, distance
 FROM (SELECT {columns} FROM located WHERE k IS NULL
       UNION ALL
-      SELECT {columns} FROM ranked WHERE overall_rank <= k)
+      SELECT {columns} FROM ranked WHERE overall_rank <= {checked_k})
 ORDER BY {order}
 """)

@@ -103,31 +103,32 @@ class RefreshRunner:
         files.write_text(self.spark, self._log_file(table, pull_id), json.dumps(record) + "\n")
         self.committed(table)[pull_id] = record["status"]
 
-    # -- one pull -------------------------------------------------------------------
+    # -- one pull (streaming) ----------------------------------------------------------
 
-    def apply_inspections(self, pull: DataFrame, pull_id: int) -> str:
-        """Stage, check and commit one inspections pull; returns its status."""
+    def apply_inspections(self, pull: DataFrame, pull_id: int, stage: bool = True) -> str:
+        """Check, load and commit one inspections pull; returns its status."""
         records = RF.inspection_records(pull)
         first = RF.inspection_outcomes(records).first()
         status = first.status if first else RF.SUCCESS
-        TB.write_table(ST.stage_inspections(pull), self.stage_path(INSPECTIONS))
+        if stage:
+            TB.write_table(ST.stage_inspections(pull), self.stage_path(INSPECTIONS))
         if status == RF.SUCCESS and first is not None:
-            TB.write_table(RF.inspection_changes(records, _one_pull(self.spark, first)),
+            TB.write_table(RF.inspection_changes(records, _statuses(self.spark, {pull_id: status})),
                            self._changes(INSPECTIONS, pull_id))
         self._commit(INSPECTIONS, pull_id, first)
         return status
 
     def apply_violations(self, pull: DataFrame, pull_id: int,
-                         inspections_status: str | None) -> str:
-        """Stage, check and commit one violations pull after its inspections pull."""
+                         inspections_status: str | None, stage: bool = True) -> str:
+        """Check, load and commit one violations pull after its inspections pull."""
         records = RF.violation_records(pull)
-        insp = self.spark.createDataFrame(
-            [(pull_id, inspections_status or RF.SUCCESS)], "pull_id long, status string")
+        insp = _statuses(self.spark, {pull_id: inspections_status or RF.SUCCESS})
         first = RF.violation_outcomes(records, insp).first()
         status = first.status if first else RF.SUCCESS
-        TB.write_table(ST.stage_violations(pull), self.stage_path(VIOLATIONS))
+        if stage:
+            TB.write_table(ST.stage_violations(pull), self.stage_path(VIOLATIONS))
         if status == RF.SUCCESS and first is not None:
-            TB.write_table(RF.violation_changes(records, _one_pull(self.spark, first)),
+            TB.write_table(RF.violation_changes(records, _statuses(self.spark, {pull_id: status})),
                            self._changes(VIOLATIONS, pull_id))
         self._commit(VIOLATIONS, pull_id, first)
         return status
@@ -136,30 +137,71 @@ class RefreshRunner:
 
     def run(self, inspection_feed: DataFrame, violation_feed: DataFrame | None = None,
             stop_after: int | None = None) -> int:
-        """Apply every uncommitted pull in pull order; returns the pulls applied.
-
-        ``stop_after`` ends the job after that many pulls, as a scheduler or a
-        lost driver would; the next call resumes where it stopped.
+        """Apply every uncommitted pull in run order; returns the pulls committed.
+
+        The checks and the typed changes of all uncommitted pulls are computed
+        and written in one job per table (one partition folder per pull); the
+        pulls are then committed one by one in run order, inspections before
+        violations. ``stop_after`` stops after that many pulls, as a lost
+        driver would: changes written for later pulls stay uncommitted and are
+        rewritten when the job resumes.
         """
         order = run_order(inspection_feed, violation_feed)
-        done_i = self.committed(INSPECTIONS)
-        done_v = self.committed(VIOLATIONS) if violation_feed is not None else {}
-        applied = 0
-        for pull_id in order:
-            if stop_after is not None and applied >= stop_after:
+        done_i = dict(self.committed(INSPECTIONS))
+        done_v = dict(self.committed(VIOLATIONS)) if violation_feed is not None else {}
+        todo = [p for p in order
+                if p not in done_i or (violation_feed is not None and p not in done_v)]
+        if not todo:
+            return 0
+        todo_i = [p for p in todo if p not in done_i]
+        out_i = self._prepare(INSPECTIONS, inspection_feed, todo_i, None)
+        statuses = {**done_i, **{p: (out_i[p].status if p in out_i else RF.SUCCESS)
+                                 for p in todo_i}}
+        out_v = {}
+        if violation_feed is not None:
+            todo_v = [p for p in todo if p not in done_v]
+            out_v = self._prepare(VIOLATIONS, violation_feed, todo_v, statuses)
+        committed = []
+        for pull_id in todo:
+            if stop_after is not None and len(committed) >= stop_after:
                 break
-            work = False
-            status = done_i.get(pull_id)
-            if status is None:
-                status = self.apply_inspections(
-                    inspection_feed.where(F.col("pull_id") == pull_id), pull_id)
-                work = True
+            if pull_id not in done_i:
+                self._commit(INSPECTIONS, pull_id, out_i.get(pull_id))
             if violation_feed is not None and pull_id not in done_v:
-                self.apply_violations(violation_feed.where(F.col("pull_id") == pull_id),
-                                      pull_id, status)
-                work = True
-            applied += int(work)
-        return applied
+                self._commit(VIOLATIONS, pull_id, out_v.get(pull_id))
+            committed.append(pull_id)
+        if committed:
+            # Each commit replaces the raw stage; only the last one is left to see.
+            last = F.col("pull_id") == committed[-1]
+            TB.write_table(ST.stage_inspections(inspection_feed.where(last)),
+                           self.stage_path(INSPECTIONS))
+            if violation_feed is not None:
+                TB.write_table(ST.stage_violations(violation_feed.where(last)),
+                               self.stage_path(VIOLATIONS))
+        return len(committed)
+
+    def _prepare(self, table: str, feed: DataFrame, pulls: list[int],
+                 inspection_statuses: dict[int, str] | None) -> dict:
+        """Outcomes of ``pulls`` (collected: one row per pull) and their typed
+        changes, written in one job that replaces only those pulls' folders."""
+        if not pulls:
+            return {}
+        part = feed.where(F.col("pull_id").isin(pulls))
+        if table == INSPECTIONS:
+            records = RF.inspection_records(part)
+            outcomes = RF.inspection_outcomes(records)
+        else:
+            records = RF.violation_records(part)
+            outcomes = RF.violation_outcomes(records, _statuses(self.spark, inspection_statuses))
+        rows = {r.pull_id: r for r in outcomes.collect()}
+        loaded = {p: r.status for p, r in rows.items() if r.status == RF.SUCCESS}
+        if loaded:
+            make = RF.inspection_changes if table == INSPECTIONS else RF.violation_changes
+            changes = make(records, _statuses(self.spark, loaded))
+            (changes.withColumn("pull_id", F.col(f"{M.SEQ}.pull_id"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("pull_id").parquet(self._changes(table)))
+        return rows
 
     # -- reading the tables ------------------------------------------------------------
 
@@ -196,9 +238,9 @@ class RefreshRunner:
         return fresh
 
 
-def _one_pull(spark: SparkSession, outcome) -> DataFrame:
-    """The outcome row of one pull as a one-row DataFrame (for the loaded-pull filter)."""
-    return spark.createDataFrame([(outcome.pull_id, outcome.status)],
+def _statuses(spark: SparkSession, statuses: dict[int, str]) -> DataFrame:
+    """Pull statuses as a small DataFrame (one row per pull of the run schedule)."""
+    return spark.createDataFrame(sorted(statuses.items()) or [(-1, RF.SUCCESS)],
                                  "pull_id long, status string")
 
 

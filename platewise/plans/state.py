@@ -28,7 +28,7 @@ from platewise.sources import tables as TB
 # Time stamp of the initial load.
 INITIAL_RUN_TS = dt.datetime(2024, 1, 1, 0, 0, 0)
 # Bump when the meaning of a stored table changes.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 LANDED = ["inspection_history", "violation_history", "saved_geocodes", "inspection_feed",
           "violation_feed", "geocoder_replies", "score_requests"]

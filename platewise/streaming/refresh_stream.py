@@ -69,7 +69,8 @@ def stream_inspection_pulls(spark: SparkSession, runner: RN.RefreshRunner,
         for r in batch.orderBy("pulled_at", "pull_id").collect():
             if r.pull_id not in done:
                 runner.apply_inspections(
-                    inspection_feed.where(F.col("pull_id") == r.pull_id), r.pull_id)
+                    inspection_feed.where(F.col("pull_id") == r.pull_id), r.pull_id,
+                    stage=False)
     _run_stream(spark, manifests, checkpoint, handle)
 
 
@@ -91,9 +92,9 @@ def stream_violation_pulls(spark: SparkSession, runner: RN.RefreshRunner,
             status = done_i.get(r.pull_id)
             if status is None:
                 pull = inspection_feed.where(F.col("pull_id") == r.pull_id)
-                status = runner.apply_inspections(pull, r.pull_id)
+                status = runner.apply_inspections(pull, r.pull_id, stage=False)
             runner.apply_violations(violation_feed.where(F.col("pull_id") == r.pull_id),
-                                    r.pull_id, status)
+                                    r.pull_id, status, stage=False)
     _run_stream(spark, manifests, checkpoint, handle)
 
 
