@@ -212,7 +212,11 @@ class RefreshRunner:
         loaded_pulls = [p for p, s in self.committed(table).items() if s == RF.SUCCESS]
         if not loaded_pulls:
             return base.select(*columns)
-        paths = [self._changes(table, p) for p in loaded_pulls]
+        # A loaded pull whose kept records were all outside the window has no data.
+        paths = [path for path in (self._changes(table, p) for p in loaded_pulls)
+                 if files.list_files(self.spark, path)]
+        if not paths:
+            return base.select(*columns)
         changes = self.spark.read.option("basePath", self._changes(table)).parquet(*paths)
         return M.merge_changes(base, changes, key, loaded, columns)
 

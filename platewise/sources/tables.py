@@ -23,6 +23,10 @@ LANDED_SCHEMAS = {
 }
 
 
+# Marker of a NULL field in exported CSV files.
+CSV_NULL = "\\N"
+
+
 def landed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -45,19 +49,23 @@ def read_geocodes_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a geocode snapshot written by :func:`write_geocodes_csv`."""
     return (spark.read.schema(S.SAVED_GEOCODES_SCHEMA)
             .option("header", True).option("escape", '"')
-            .option("nullValue", None).csv(path))
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", CSV_NULL).csv(path))
 
 
 def write_geocodes_csv(df: DataFrame, path: str) -> None:
     """Write a geocode snapshot as a CSV folder with a header row.
 
-    Empty text and NULL are kept apart (``""`` versus an empty field) so that
-    reading the folder back with the fixed schema gives the same rows.
+    Text is written exactly as stored (surrounding spaces kept), and empty
+    text and NULL stay apart (``""`` versus ``\\N``, the marker PostgreSQL's
+    COPY uses), so reading the folder back with the fixed schema gives the
+    same rows.
     """
     (df.select(*S.SAVED_GEOCODES_SCHEMA.fieldNames())
        .write.mode("overwrite")
        .option("header", True).option("escape", '"')
-       .option("emptyValue", '""').option("nullValue", None)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("emptyValue", '""').option("nullValue", CSV_NULL)
        .csv(path))
 
 
