@@ -1,5 +1,8 @@
-"""DuckDB SQL stating what some queries return, used to cross-check them."""
+"""Reference SQL per query name, for cross-checking the Spark jobs in DuckDB."""
+
+from platewise.plans.reference_sql import REFERENCE_SQL
 
 
 def oracle_sql() -> dict[str, str]:
-    return {}
+    """DuckDB SQL per query name, over the landed tables registered as views."""
+    return dict(REFERENCE_SQL)
