@@ -27,12 +27,26 @@ def history_cast_failures(history: DataFrame) -> DataFrame:
 
 
 def check_inspection_history(history: DataFrame) -> None:
-    """Raise :class:`LoadError` on a value failing typing or a key conflict."""
-    M.check_keys(history, S.INSPECTION_KEY, "inspection history")
-    bad = history_cast_failures(history).limit(5).collect()
-    if bad:
-        raise LoadError("inspection history has values that fail typing: "
-                        + "; ".join(str(r.asDict()) for r in bad))
+    """Raise on a value failing typing (:class:`LoadError`) or a NULL or repeated
+    id (:class:`~platewise.operators.merge.KeyConflictError`).
+
+    One job: rows are counted per id with their failures (partial aggregation
+    before the shuffle), then the per-id counts are summed into one row.
+    """
+    per_id = (history.groupBy("inspection_id")
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.sum(ST.any_inspection_failure().cast("long")).alias("bad")))
+    totals = per_id.agg(
+        F.sum(F.when(F.col("inspection_id").isNull() | (F.col("n") > 1), 1).otherwise(0))
+        .alias("conflicts"),
+        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).first()
+    if totals.conflicts:
+        raise M.KeyConflictError(
+            f"inspection history: {totals.conflicts} NULL or repeated inspection_id values; "
+            "see history_key_conflicts")
+    if totals.bad:
+        raise LoadError(f"inspection history: {totals.bad} rows hold values that fail "
+                        "typing; see history_cast_failures")
 
 
 def initial_inspections(history: DataFrame, saved_geocodes: DataFrame,

@@ -370,3 +370,25 @@ def score_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(F.col("is_valid"), 1)).alias("valid"),
                  F.count(F.when(F.col("_rows") > 0, 1)).alias("answered"),
                  F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("result_rows")))
+
+
+# --- operational reports --------------------------------------------------------------
+
+def refresh_pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed pull of both feeds with its load status and failure reason."""
+    w = warehouse(spark, data_dir)
+    cols = ["pull_id", "pulled_at", "records", "kept", "status", "reason"]
+    i = w.table("inspection_outcomes").select(F.lit("inspections").alias("feed"), *cols)
+    v = w.table("violation_outcomes").select(F.lit("violations").alias("feed"), *cols)
+    return i.unionByName(v)
+
+
+def rejected_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests the scoring service does not answer, with the reason."""
+    valid = validate_score_requests(spark, data_dir)
+    return (valid.where(~N.answerable(valid))
+            .select("request_id", "received_at",
+                    F.when(~F.col("is_valid"), F.lit("invalid payload"))
+                    .when(F.col("latitude").isNull() | F.col("longitude").isNull(),
+                          F.lit("no point"))
+                    .otherwise(F.lit("no usable result count")).alias("reason")))

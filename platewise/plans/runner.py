@@ -68,10 +68,14 @@ class RefreshRunner:
 
     # -- setup --------------------------------------------------------------------
 
-    def start(self, initial_inspections: DataFrame, initial_violations: DataFrame) -> None:
-        """Store the starting tables once; later calls keep the stored ones."""
+    def start(self, initial_inspections: DataFrame | None = None,
+              initial_violations: DataFrame | None = None) -> None:
+        """Store the starting tables once; later calls keep the stored ones.
+
+        A job that refreshes only inspections needs only that table.
+        """
         for table, df in ((INSPECTIONS, initial_inspections), (VIOLATIONS, initial_violations)):
-            if not files.is_complete(self.spark, self._base(table)):
+            if df is not None and not files.is_complete(self.spark, self._base(table)):
                 TB.write_table(df, self._base(table))
 
     # -- commit log ---------------------------------------------------------------
@@ -270,6 +274,6 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     from platewise.plans.state import warehouse
     w = warehouse(spark, data_dir)
     runner = RefreshRunner(spark, f"{w.root}/refresh_runner")
-    runner.start(w.table("initial_inspections"), w.table("initial_violations"))
+    runner.start(w.table("initial_inspections"))
     runner.run(w.landed("inspection_feed"))
     return runner.table(INSPECTIONS)

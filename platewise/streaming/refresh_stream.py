@@ -98,17 +98,18 @@ def stream_violation_pulls(spark: SparkSession, runner: RN.RefreshRunner,
     _run_stream(spark, manifests, checkpoint, handle)
 
 
-def _stream_runner(spark: SparkSession, data_dir: str):
+def _stream_runner(spark: SparkSession, data_dir: str, with_violations: bool):
     from platewise.plans.state import warehouse
     w = warehouse(spark, data_dir)
     runner = RN.RefreshRunner(spark, f"{w.root}/stream_runner")
-    runner.start(w.table("initial_inspections"), w.table("initial_violations"))
+    runner.start(w.table("initial_inspections"),
+                 w.table("initial_violations") if with_violations else None)
     return w, runner
 
 
 def refresh_inspections_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections table after streaming every landed pull, one per batch."""
-    w, runner = _stream_runner(spark, data_dir)
+    w, runner = _stream_runner(spark, data_dir, with_violations=False)
     feed = w.landed("inspection_feed")
     manifests = f"{w.root}/landing/inspection_pulls"
     announce_pulls(spark, feed, manifests)
@@ -119,7 +120,7 @@ def refresh_inspections_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_violations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations table after streaming every landed pull, one per batch."""
-    w, runner = _stream_runner(spark, data_dir)
+    w, runner = _stream_runner(spark, data_dir, with_violations=True)
     ifeed, vfeed = w.landed("inspection_feed"), w.landed("violation_feed")
     manifests = f"{w.root}/landing/violation_pulls"
     announce_pulls(spark, vfeed, manifests)
