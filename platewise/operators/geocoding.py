@@ -76,14 +76,18 @@ def apply_locations(inspections: DataFrame, locations: DataFrame,
                     only_missing: bool) -> DataFrame:
     """Overwrite coordinates from ``locations`` (one row per key: ``_lat``, ``_lng``).
 
-    With ``only_missing`` only rows lacking a coordinate are touched; other
-    columns, including ``updated_ymd``, never change. The join is a left join
-    on the five key columns, so the row count is unchanged.
+    With ``only_missing`` only rows lacking a coordinate are touched: rows
+    that have both pass through without joining, so only the (usually small)
+    ungeocoded part is shuffled against the locations. Other columns,
+    including ``updated_ymd``, never change, and the row count is unchanged
+    (a left join on the five key columns; a NULL key part never matches).
     """
+    if only_missing:
+        have = inspections.where(~missing_location())
+        need = inspections.where(missing_location())
+        return have.unionByName(apply_locations(need, locations, only_missing=False))
     joined = inspections.join(locations, on=ADDRESS_KEY, how="left")
     matched = F.col("_lat").isNotNull() | F.col("_lng").isNotNull()
-    if only_missing:
-        matched = matched & missing_location()
     return joined.select(*[
         (F.when(matched, F.col(f"_{'lat' if c == 'latitude' else 'lng'}"))
           .otherwise(F.col(c)).alias(c)) if c in ("latitude", "longitude") else F.col(c)

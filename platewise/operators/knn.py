@@ -22,13 +22,16 @@ number; a point asking for more than the located count gets them next.
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.geo import EARTH_RADIUS_MILES, distance_miles
 from platewise.operators.nearest import answer_order
+from platewise.sources.tables import materialize
 
 # Smallest cell edge in degrees (about 40 feet), and the growth factor of the
 # cell edge from one level to the next. The base edge adapts to the data.
@@ -41,6 +44,8 @@ ROUNDING_SLACK_MILES = 0.01
 # cell edge passes any finite coordinate long before this bound.
 MAX_LEVELS = 64
 
+_LOG = logging.getLogger(__name__)
+
 POINT = ["_qlat", "_qlon"]
 ANSWER_COLUMNS = ["restaurant", "address", "city", "state", "zipcode",
                   "inspection_date", "score", "latitude", "longitude", "distance"]
@@ -84,9 +89,14 @@ def _square_covers(cell: float, bbox: tuple[float, float, float, float]) -> Colu
 
 def _level(points: DataFrame, located: DataFrame, cell: float,
            bbox: tuple[float, float, float, float]) -> DataFrame:
-    """Ranked candidates of ``points`` at one grid level, with ``_exact`` per point."""
-    cells = located.withColumns({"_cx": F.floor(F.col("_rlat") / cell),
-                                 "_cy": F.floor(F.col("_rlon") / cell)})
+    """Ranked candidates of ``points`` at one grid level, with ``_exact`` per point.
+
+    Only the permit number and coordinates travel through the join and the
+    ranking; the answer columns are joined back for the final rows.
+    """
+    cells = (located.select("permit_number", "_rlat", "_rlon")
+             .withColumns({"_cx": F.floor(F.col("_rlat") / cell),
+                           "_cy": F.floor(F.col("_rlon") / cell)}))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     probes = (points.withColumn("_o", F.explode(offsets))
@@ -104,7 +114,7 @@ def _level(points: DataFrame, located: DataFrame, cell: float,
     exact = (_square_covers(cell, bbox)
              | ((found >= F.col("_k"))
                 & (kth + ROUNDING_SLACK_MILES <= _covered_radius_miles(cell))))
-    return top.withColumn("_exact", exact)
+    return top.select(*POINT, "_k", "rank", "permit_number", "distance", exact.alias("_exact"))
 
 
 def _base_cell(bbox: tuple[float, float, float, float], n_located: int,
@@ -122,8 +132,8 @@ def nearest_for_points(points: DataFrame, latest: DataFrame,
     """Top ``_k`` restaurants for each distinct point (``_qlat``, ``_qlon``, ``_k``).
 
     Returns ``_qlat, _qlon, rank`` and the answer columns, ranks 1..k in
-    answer order. Each level's result is checkpointed to the session's
-    checkpoint folder, cutting the lineage between levels.
+    answer order. Each level's result is written once to the shared work
+    folder and read back, cutting the lineage between levels.
     """
     located, unlocated = _restaurants(latest)
     stats = located.agg(F.min("_rlat"), F.max("_rlat"), F.min("_rlon"), F.max("_rlon"),
@@ -135,23 +145,35 @@ def nearest_for_points(points: DataFrame, latest: DataFrame,
         bbox = tuple(float(x) for x in stats[:4])
         cell = base_cell or _base_cell(bbox, n_located,
                                        points.agg(F.avg("_k")).first()[0] or 1.0)
-        pending = pending.checkpoint(eager=True)
+        spark = points.sparkSession
+        pending = materialize(pending, spark, "knn-points")
         for _ in range(MAX_LEVELS):
             if pending.isEmpty():
                 break
-            level = _level(pending, located, cell, bbox).checkpoint(eager=True)
+            started = time.perf_counter()
+            level = materialize(_level(pending, located, cell, bbox), spark, "knn-level")
             exact = level.where("_exact")
             answers.append(exact)
             # A point with no candidate at this level has no row in ``level``,
             # so the next level takes every pending point not yet exact.
-            pending = (pending.join(exact.select(*POINT).distinct(), POINT, "left_anti")
-                       .checkpoint(eager=True))
+            pending = materialize(
+                pending.join(exact.select(*POINT).distinct(), POINT, "left_anti"),
+                spark, "knn-points")
+            _LOG.info("grid level: cell %.5f deg, %.2f s", cell, time.perf_counter() - started)
             cell *= LEVEL_GROWTH
-    cols = [*POINT, "rank", *ANSWER_COLUMNS]
     result = None
     for a in answers:
-        part = a.select(*cols)
+        part = a.select(*POINT, "rank", "permit_number", "distance")
         result = part if result is None else result.unionByName(part)
+    if result is not None:
+        # One latest row per permit (NULL permits are one group), so the
+        # null-safe join adds exactly one row of details per answer.
+        details = located.drop("_rlat", "_rlon", "distance")
+        result = (result.join(details, result["permit_number"].eqNullSafe(
+                      details["permit_number"]))
+                  .select(*POINT, "rank", *[c for c in ANSWER_COLUMNS if c != "distance"],
+                          result["distance"]))
+        result = result.select(*POINT, "rank", *ANSWER_COLUMNS)
     need = points.where(F.col("_k") > n_located)
     max_need = need.agg(F.max("_k")).first()[0]
     if max_need:

@@ -92,3 +92,16 @@ def try_read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+
+
+def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared work folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the plan only once.
+    """
+    import uuid
+
+    from platewise.session import work_dir
+    path = f"{work_dir(spark)}/platewise/scratch/{label}-{uuid.uuid4().hex}"
+    write_table(df, path)
+    return spark.read.parquet(path)
