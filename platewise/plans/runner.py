@@ -34,6 +34,7 @@ from platewise.sources import schemas as S
 from platewise.sources import tables as TB
 
 INSPECTIONS, VIOLATIONS = "inspections", "violations"
+SKIP_REASON = "inspections pull of the same run failed"
 LOG_SCHEMA = ("pull_id long, pulled_at timestamp_ntz, status string, reason string, "
               "records long")
 _TABLE = {
@@ -97,10 +98,14 @@ class RefreshRunner:
             self._committed[table] = {r.pull_id: r.status for r in rows}
         return self._committed[table]
 
-    def _commit(self, table: str, pull_id: int, outcome) -> None:
-        """Write the pull's commit record: a small file renamed into place atomically."""
-        record = {"pull_id": pull_id, "status": RF.SUCCESS, "reason": "", "records": 0,
-                  "pulled_at": None}
+    def _commit(self, table: str, pull_id: int, outcome, empty_status: str = RF.SUCCESS,
+                empty_reason: str = "") -> None:
+        """Write the pull's commit record: a small file renamed into place atomically.
+
+        ``outcome`` is None for a pull without records in this feed.
+        """
+        record = {"pull_id": pull_id, "status": empty_status, "reason": empty_reason,
+                  "records": 0, "pulled_at": None}
         if outcome is not None:
             record.update(status=outcome.status, reason=outcome.reason,
                           records=int(outcome.records), pulled_at=str(outcome.pulled_at))
@@ -128,13 +133,14 @@ class RefreshRunner:
         records = RF.violation_records(pull)
         insp = _statuses(self.spark, {pull_id: inspections_status or RF.SUCCESS})
         first = RF.violation_outcomes(records, insp).first()
-        status = first.status if first else RF.SUCCESS
+        skipped = inspections_status == RF.FAILURE
+        status = first.status if first else (RF.SKIPPED if skipped else RF.SUCCESS)
         if stage:
             TB.write_table(ST.stage_violations(pull), self.stage_path(VIOLATIONS))
         if status == RF.SUCCESS and first is not None:
             TB.write_table(RF.violation_changes(records, _statuses(self.spark, {pull_id: status})),
                            self._changes(VIOLATIONS, pull_id))
-        self._commit(VIOLATIONS, pull_id, first)
+        self._commit(VIOLATIONS, pull_id, first, status, SKIP_REASON if skipped else "")
         return status
 
     # -- whole runs -----------------------------------------------------------------
@@ -172,7 +178,10 @@ class RefreshRunner:
             if pull_id not in done_i:
                 self._commit(INSPECTIONS, pull_id, out_i.get(pull_id))
             if violation_feed is not None and pull_id not in done_v:
-                self._commit(VIOLATIONS, pull_id, out_v.get(pull_id))
+                skipped = statuses.get(pull_id) == RF.FAILURE
+                self._commit(VIOLATIONS, pull_id, out_v.get(pull_id),
+                             RF.SKIPPED if skipped else RF.SUCCESS,
+                             SKIP_REASON if skipped else "")
             committed.append(pull_id)
         if committed:
             # Each commit replaces the raw stage; only the last one is left to see.

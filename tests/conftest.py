@@ -14,8 +14,15 @@ import pytest
 from platewise import build_session
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers (geocoder client, feed source) import the package and the
+    # test modules that define the fakes.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (REPO, os.path.join(REPO, "tests"), os.environ.get("PYTHONPATH", "")) if p)
     session = build_session("local[4]", app_name="platewise-tests", extra={
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
