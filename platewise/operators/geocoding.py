@@ -112,8 +112,10 @@ def _reply_fields(replies: DataFrame) -> DataFrame:
         "_status": F.try_variant_get(status, "$", "string"),
         "_has_location": F.coalesce(F.schema_of_variant(lat).rlike(numeric)
                                     & F.schema_of_variant(lng).rlike(numeric), F.lit(False)),
-        "_lat": F.try_variant_get(lat, "$", "double"),
-        "_lng": F.try_variant_get(lng, "$", "double"),
+        # Read as an exact decimal so the rounding to 7 places is half-up on
+        # the delivered digits, not on a binary double.
+        "_lat": F.try_variant_get(lat, "$", "decimal(38,15)"),
+        "_lng": F.try_variant_get(lng, "$", "decimal(38,15)"),
     })
 
 

@@ -27,7 +27,7 @@ from platewise.sources import tables as TB
 
 # Time stamp of the initial load.
 INITIAL_RUN_TS = dt.datetime(2024, 1, 1, 0, 0, 0)
-# Bump when the meaning of a stored table changes.
+# Bump when the layout of the stored tables changes.
 LAYOUT_VERSION = "2"
 
 LANDED = ["inspection_history", "violation_history", "saved_geocodes", "inspection_feed",
@@ -43,8 +43,9 @@ class Warehouse:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.initial_run_ts = initial_run_ts
-        digest = files.signature(spark, [TB.landed_path(self.data_dir, n) for n in LANDED],
-                                 salt=f"{LAYOUT_VERSION}|{initial_run_ts.isoformat()}")
+        digest = files.signature(
+            spark, [TB.landed_path(self.data_dir, n) for n in LANDED],
+            salt=f"{LAYOUT_VERSION}|{code_version()}|{initial_run_ts.isoformat()}")
         self.root = f"{work_dir(spark)}/platewise/{digest}"
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "initial_inspections": self._initial_inspections,
@@ -139,6 +140,18 @@ def backfill_geocodes(inspections: DataFrame, replies: DataFrame) -> DataFrame:
                              only_missing=True)
 
 
+def code_version() -> str:
+    """Digest of this package's source, so stored tables follow code changes."""
+    import hashlib
+    import pathlib
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 
 
