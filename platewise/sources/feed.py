@@ -111,3 +111,10 @@ def read_feed(spark: SparkSession, fetch: Fetch, kind: str, start: dt.date,
     return (spark.read.format(source.name()).option("kind", kind)
             .option("start", start.isoformat()).option("end", end.isoformat())
             .option("page_size", str(page_size)).load())
+
+
+def as_pull(records: DataFrame, pull_id: int, pulled_at: dt.datetime) -> DataFrame:
+    """Stamp freshly read feed records as one landed pull (``pull_id``, ``pulled_at`` first)."""
+    from pyspark.sql import functions as F
+    return records.select(F.lit(pull_id).cast("long").alias("pull_id"),
+                          F.lit(pulled_at).cast("timestamp_ntz").alias("pulled_at"), "*")
