@@ -104,9 +104,13 @@ def _loaded(records: DataFrame, outcomes: DataFrame) -> DataFrame:
     return records.where(F.col("_kept")).join(F.broadcast(ok), "pull_id", "left_semi")
 
 
-def inspection_changes(records: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Typed kept rows of the loaded pulls, as ordered change batches."""
-    typed = ST.type_inspections(_loaded(records, outcomes), keep=PULL_KEYS)
+def inspection_changes(records: DataFrame, outcomes: DataFrame | None) -> DataFrame:
+    """Typed kept rows of the loaded pulls, as ordered change batches.
+
+    ``outcomes`` None means every pull in ``records`` is known to load.
+    """
+    kept = records.where(F.col("_kept")) if outcomes is None else _loaded(records, outcomes)
+    typed = ST.type_inspections(kept, keep=PULL_KEYS)
     return typed.select(*S.INSPECTION_KEY, *S.INSPECTION_LOADED_COLUMNS,
                         _pull_order().alias(M.SEQ), F.col("pulled_at").alias(M.RUN_TS))
 
@@ -160,9 +164,13 @@ def violation_outcomes(records: DataFrame, inspection_outcome: DataFrame) -> Dat
             }).drop("_insp_status"))
 
 
-def violation_changes(records: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Citation counts per key of each loaded pull, as ordered change batches."""
-    counts = ST.count_violations(_loaded(records, outcomes), keep=PULL_KEYS)
+def violation_changes(records: DataFrame, outcomes: DataFrame | None) -> DataFrame:
+    """Citation counts per key of each loaded pull, as ordered change batches.
+
+    ``outcomes`` None means every pull in ``records`` is known to load.
+    """
+    kept = records.where(F.col("_kept")) if outcomes is None else _loaded(records, outcomes)
+    counts = ST.count_violations(kept, keep=PULL_KEYS)
     return counts.select(*S.VIOLATION_KEY, "num_item_violations",
                          _pull_order().alias(M.SEQ), F.col("pulled_at").alias(M.RUN_TS))
 

@@ -116,21 +116,24 @@ class RefreshRunner:
 
     def apply_inspections(self, pull: DataFrame, pull_id: int, stage: bool = True) -> str:
         """Check, load and commit one inspections pull; returns its status."""
-        records = RF.inspection_records(pull)
+        # One pull's records are small (one lookback window); keep them for
+        # both the check and the write.
+        records = RF.inspection_records(pull).persist()
         first = RF.inspection_outcomes(records).first()
         status = first.status if first else RF.SUCCESS
         if stage:
             TB.write_table(ST.stage_inspections(pull), self.stage_path(INSPECTIONS))
         if status == RF.SUCCESS and first is not None:
-            TB.write_table(RF.inspection_changes(records, _statuses(self.spark, {pull_id: status})),
+            TB.write_table(RF.inspection_changes(records, None),
                            self._changes(INSPECTIONS, pull_id))
         self._commit(INSPECTIONS, pull_id, first)
+        records.unpersist()
         return status
 
     def apply_violations(self, pull: DataFrame, pull_id: int,
                          inspections_status: str | None, stage: bool = True) -> str:
         """Check, load and commit one violations pull after its inspections pull."""
-        records = RF.violation_records(pull)
+        records = RF.violation_records(pull).persist()
         insp = _statuses(self.spark, {pull_id: inspections_status or RF.SUCCESS})
         first = RF.violation_outcomes(records, insp).first()
         skipped = inspections_status == RF.FAILURE
@@ -138,9 +141,10 @@ class RefreshRunner:
         if stage:
             TB.write_table(ST.stage_violations(pull), self.stage_path(VIOLATIONS))
         if status == RF.SUCCESS and first is not None:
-            TB.write_table(RF.violation_changes(records, _statuses(self.spark, {pull_id: status})),
+            TB.write_table(RF.violation_changes(records, None),
                            self._changes(VIOLATIONS, pull_id))
         self._commit(VIOLATIONS, pull_id, first, status, SKIP_REASON if skipped else "")
+        records.unpersist()
         return status
 
     # -- whole runs -----------------------------------------------------------------

@@ -65,11 +65,28 @@ def geocode_missing(spark: SparkSession, inspections: DataFrame, client: G.Geoco
     return asked, usable
 
 
+def land_pull(spark: SparkSession, pull: DataFrame, folder: str, pull_id: int,
+              schema) -> DataFrame:
+    """Write one pull's records once to ``folder/pull_id=<id>`` and read them back."""
+    path = f"{folder}/pull_id={pull_id}"
+    TB.write_table(S.conform(pull, schema).drop("pull_id"), path)
+    return spark.read.option("basePath", folder).schema(schema).parquet(path) \
+        .select(*schema.fieldNames())
+
+
 def scheduled_run(spark: SparkSession, runner: RN.RefreshRunner, pull_id: int,
                   inspection_pull: DataFrame, violation_pull: DataFrame,
                   client: G.GeocodeClient | None = None, replies_path: str | None = None,
                   partitions: int = 8) -> RunReport:
-    """Apply one run's pulls and geocode what is missing; returns the run report."""
+    """Apply one run's pulls and geocode what is missing; returns the run report.
+
+    Both pulls are landed first (written once under the runner's folder), so
+    a feed read through a live source is fetched exactly once per run.
+    """
+    inspection_pull = land_pull(spark, inspection_pull, f"{runner.root}/landing/inspections",
+                                pull_id, S.INSPECTION_FEED_SCHEMA)
+    violation_pull = land_pull(spark, violation_pull, f"{runner.root}/landing/violations",
+                               pull_id, S.VIOLATION_FEED_SCHEMA)
     report = RunReport(pull_id, inspection_pull.count(), violation_pull.count(),
                        RF.SUCCESS, RF.SUCCESS)
     report.inspections_status = runner.apply_inspections(inspection_pull, pull_id)
