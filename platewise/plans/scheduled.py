@@ -58,10 +58,12 @@ def geocode_missing(spark: SparkSession, inspections: DataFrame, client: G.Geoco
     replies = (G.geocode(requests, client, partitions)
                .withColumn("reply_id", F.monotonically_increasing_id() + F.lit(first_id)))
     replies = replies.select(*S.GEOCODER_REPLIES_SCHEMA.fieldNames())
+    mark = TB.scratch_mark()
     scratch = TB.materialize(replies, spark, "geocoder-replies")   # one call per key
     asked = scratch.count()
     scratch.write.mode("append").parquet(replies_path)
     usable = G.usable_replies(scratch).select(*S.ADDRESS_KEY).distinct().count()
+    TB.drop_scratch(spark, mark)
     return asked, usable
 
 

@@ -73,7 +73,9 @@ class Warehouse:
         """The stored table ``name``, built (with its inputs) when missing."""
         path = self.path(name)
         if not files.is_complete(self.spark, path):
+            mark = TB.scratch_mark()
             TB.write_table(self._builders[name](), path)
+            TB.drop_scratch(self.spark, mark)
         return self.spark.read.parquet(path)
 
     def _initial_inspections(self) -> DataFrame:

@@ -94,14 +94,34 @@ def try_read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
+# Scratch folders written by :func:`materialize` in this process, oldest first.
+_SCRATCH: list[str] = []
+
+
 def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared work folder and read it back.
 
-    Cuts the lineage like a checkpoint, but computes the plan only once.
+    Cuts the lineage like a checkpoint, but computes the plan only once. The
+    folder is recorded so :func:`drop_scratch` can remove it once the result
+    built on it has been written.
     """
     import uuid
 
     from platewise.session import work_dir
     path = f"{work_dir(spark)}/platewise/scratch/{label}-{uuid.uuid4().hex}"
     write_table(df, path)
+    _SCRATCH.append(path)
     return spark.read.parquet(path)
+
+
+def scratch_mark() -> int:
+    """Position in the scratch record; pass it to :func:`drop_scratch` later."""
+    return len(_SCRATCH)
+
+
+def drop_scratch(spark: SparkSession, mark: int) -> None:
+    """Remove the scratch folders this process made since ``mark``."""
+    from platewise.sources import files
+    for path in _SCRATCH[mark:]:
+        files.delete_own(spark, path)
+    del _SCRATCH[mark:]

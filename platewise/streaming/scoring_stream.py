@@ -21,11 +21,13 @@ from platewise.sources import tables as TB
 
 def answer_batch(batch: DataFrame, latest: DataFrame, out: str, batch_id: int) -> None:
     """Validate and answer one batch; write answers and rejected ids under ``batch_id``."""
+    mark = TB.scratch_mark()
     valid = N.validate_requests(batch).cache()
     usable = valid.where(N.answerable(valid))
     answers = N.score_answer(K.closest_restaurants_batch(usable, latest),
                              keep=["request_id", "rank"])
     TB.write_table(answers, f"{out}/answers/batch_id={batch_id}")
+    TB.drop_scratch(latest.sparkSession, mark)
     rejected = valid.where(~N.answerable(valid)).select(
         "request_id", "received_at",
         F.when(~F.col("is_valid"), F.lit("invalid payload"))

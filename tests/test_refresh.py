@@ -144,3 +144,12 @@ def test_latest_pull_stage(spark):
     ifeed, _ = _feeds(spark)
     staged = RF.latest_pull(ifeed).where(F.col("pull_id") == P4[0])
     assert staged.count() == 2
+
+
+def test_applying_a_pull_twice_changes_nothing(spark):
+    ifeed, _ = _feeds(spark)
+    init_i, _ = _initial(spark)
+    pull = ifeed.where(F.col("pull_id") == P3[0])
+    once, _ = RF.replay_inspections(init_i, pull)
+    twice, _ = RF.replay_inspections(once, pull)
+    assert sorted(twice.collect()) == sorted(once.collect())
