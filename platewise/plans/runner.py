@@ -41,14 +41,22 @@ _TABLE = {
     INSPECTIONS: (S.INSPECTION_KEY, S.INSPECTION_LOADED_COLUMNS, S.INSPECTION_COLUMNS),
     VIOLATIONS: (S.VIOLATION_KEY, ["num_item_violations"], S.VIOLATION_COLUMNS),
 }
+_SCHEMA = {INSPECTIONS: S.INSPECTIONS_SCHEMA, VIOLATIONS: S.VIOLATIONS_SCHEMA}
 
 
 class RefreshRunner:
     """Applies landed pulls in order to keyed tables stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Bucket count of the base tables, fixed per folder once written.
+        marker = f"{self.root}/_buckets"
+        if files.exists(spark, marker):
+            self.buckets = int(files.read_text(spark, marker).strip())
+        else:
+            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            files.write_text(spark, marker, f"{self.buckets}\n")
         self._committed: dict[str, dict[int, str]] = {}
 
     # -- layout -------------------------------------------------------------------
@@ -73,11 +81,14 @@ class RefreshRunner:
               initial_violations: DataFrame | None = None) -> None:
         """Store the starting tables once; later calls keep the stored ones.
 
+        The base tables are bucketed on their key, so reading the current
+        table (base merged with the loaded changes) shuffles only the changes.
         A job that refreshes only inspections needs only that table.
         """
         for table, df in ((INSPECTIONS, initial_inspections), (VIOLATIONS, initial_violations)):
             if df is not None and not files.is_complete(self.spark, self._base(table)):
-                TB.write_table(df, self._base(table))
+                TB.write_bucketed(df.select(*_TABLE[table][2]), self._base(table),
+                                  _TABLE[table][0], self.buckets)
 
     # -- commit log ---------------------------------------------------------------
 
@@ -225,7 +236,8 @@ class RefreshRunner:
     def table(self, table: str) -> DataFrame:
         """The keyed table as of the last committed pull (base plus loaded changes)."""
         key, loaded, columns = _TABLE[table]
-        base = self.spark.read.parquet(self._base(table))
+        base = TB.read_bucketed(self.spark, self._base(table), key, self.buckets,
+                                _SCHEMA[table])
         loaded_pulls = [p for p, s in self.committed(table).items() if s == RF.SUCCESS]
         if not loaded_pulls:
             return base.select(*columns)
@@ -241,16 +253,16 @@ class RefreshRunner:
         """The commit log: every handled pull with its status and failure reason."""
         return self.log(table)
 
-    def compact(self, table: str, new_root: str) -> "RefreshRunner":
-        """Write the merged table as the base of a fresh runner at ``new_root``.
+    def compact(self, new_root: str) -> "RefreshRunner":
+        """Write the merged tables as the bases of a fresh runner at ``new_root``.
 
         The commit log is carried over, so the new runner skips every pull the
         old one handled.
         """
-        fresh = RefreshRunner(self.spark, new_root)
-        other = VIOLATIONS if table == INSPECTIONS else INSPECTIONS
-        TB.write_table(self.table(table), fresh._base(table))
-        TB.write_table(self.table(other), fresh._base(other))
+        fresh = RefreshRunner(self.spark, new_root, self.buckets)
+        for t in (INSPECTIONS, VIOLATIONS):
+            if files.is_complete(self.spark, self._base(t)):
+                TB.write_bucketed(self.table(t), fresh._base(t), _TABLE[t][0], self.buckets)
         for t in (INSPECTIONS, VIOLATIONS):
             for path in files.list_files(self.spark, self._log(t)):
                 name = path.rsplit("/", 1)[-1]

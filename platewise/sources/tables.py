@@ -125,3 +125,36 @@ def drop_scratch(spark: SparkSession, mark: int) -> None:
     for path in _SCRATCH[mark:]:
         files.delete_own(spark, path)
     del _SCRATCH[mark:]
+
+
+def _bucketed_name(path: str) -> str:
+    import hashlib
+    return "platewise_" + hashlib.sha256(path.encode()).hexdigest()[:16]
+
+
+def write_bucketed(df: DataFrame, path: str, key: list[str], buckets: int) -> None:
+    """Write a keyed table hash-bucketed (and sorted) on ``key`` at ``path``.
+
+    Joins and aggregations on ``key`` then read the table already
+    partitioned, so only the other side is shuffled. The table is registered
+    in the session catalog under a name derived from the path.
+    """
+    spark = df.sparkSession
+    name = _bucketed_name(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (df.write.mode("overwrite").bucketBy(buckets, *key).sortBy(*key)
+       .option("path", path).format("parquet").saveAsTable(name))
+
+
+def read_bucketed(spark: SparkSession, path: str, key: list[str], buckets: int,
+                  schema) -> DataFrame:
+    """Read a table written by :func:`write_bucketed`, registering it when this
+    session has not seen it (for example after a restart)."""
+    name = _bucketed_name(path)
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        keys = ", ".join(f"`{k}`" for k in key)
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
+                  f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS "
+                  f"LOCATION '{path}'")
+    return spark.table(name)

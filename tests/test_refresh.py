@@ -153,3 +153,20 @@ def test_applying_a_pull_twice_changes_nothing(spark):
     once, _ = RF.replay_inspections(init_i, pull)
     twice, _ = RF.replay_inspections(once, pull)
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_runner_base_is_bucketed_and_compacts(spark, scratch):
+    ifeed, vfeed = _feeds(spark)
+    init_i, init_v = _initial(spark)
+    runner = RN.RefreshRunner(spark, f"{scratch}/runner")   # buckets = shuffle partitions
+    runner.start(init_i, init_v)
+    runner.run(ifeed, vfeed)
+    plan = runner.table(RN.INSPECTIONS)._jdf.queryExecution().executedPlan().toString()
+    # Only the change side is exchanged; the bucketed base keeps its partitioning.
+    assert plan.count("Exchange hashpartitioning") == 1
+    compacted = runner.compact(f"{scratch}/compacted")
+    assert compacted.run(ifeed, vfeed) == 0                      # the log came along
+    assert sorted(compacted.table(RN.INSPECTIONS).collect()) == \
+        sorted(runner.table(RN.INSPECTIONS).collect())
+    assert sorted(compacted.table(RN.VIOLATIONS).collect()) == \
+        sorted(runner.table(RN.VIOLATIONS).collect())
