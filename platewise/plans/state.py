@@ -30,6 +30,12 @@ INITIAL_RUN_TS = dt.datetime(2024, 1, 1, 0, 0, 0)
 # Bump when the layout of the stored tables changes.
 LAYOUT_VERSION = "2"
 
+# Stored tables bucketed on their key: (key, schema).
+BUCKETED = {
+    "initial_inspections": (S.INSPECTION_KEY, S.INSPECTIONS_SCHEMA),
+    "initial_violations": (S.VIOLATION_KEY, S.VIOLATIONS_SCHEMA),
+}
+
 LANDED = ["inspection_history", "violation_history", "saved_geocodes", "inspection_feed",
           "violation_feed", "geocoder_replies", "score_requests"]
 
@@ -47,6 +53,7 @@ class Warehouse:
             spark, [TB.landed_path(self.data_dir, n) for n in LANDED],
             salt=f"{LAYOUT_VERSION}|{code_version()}|{initial_run_ts.isoformat()}")
         self.root = f"{work_dir(spark)}/platewise/{digest}"
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "initial_inspections": self._initial_inspections,
             "initial_violations": self._initial_violations,
@@ -58,6 +65,9 @@ class Warehouse:
             "latest_inspections": self._latest_inspections,
             "request_answers": self._request_answers,
         }
+        import threading
+        self._locks = {name: threading.RLock() for name in self._builders}
+        self._done: set[str] = set()
 
     # -- landed tables ----------------------------------------------------------
 
@@ -67,17 +77,48 @@ class Warehouse:
     # -- stored tables ----------------------------------------------------------
 
     def path(self, name: str) -> str:
+        if name in BUCKETED:
+            return f"{self.root}/{name}_b{self.buckets}"
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        """The stored table ``name``, built (with its inputs) when missing."""
+        """The stored table ``name``, built (with its inputs) when missing.
+
+        The initial keyed tables are bucketed on their key, so the refresh
+        merges shuffle only the change side.
+        """
         path = self.path(name)
-        if not files.is_complete(self.spark, path):
-            mark = TB.scratch_mark()
-            TB.write_table(self._builders[name](), path)
-            TB.drop_scratch(self.spark, mark)
+        with self._locks[name]:
+            if name not in self._done and not files.is_complete(self.spark, path):
+                mark = TB.scratch_mark()
+                df = self._builders[name]()
+                if name in BUCKETED:
+                    key, schema = BUCKETED[name]
+                    TB.write_bucketed(df, path, key, self.buckets)
+                else:
+                    TB.write_table(df, path)
+                TB.drop_scratch(self.spark, mark)
+            self._done.add(name)
+        if name in BUCKETED:
+            key, schema = BUCKETED[name]
+            return TB.read_bucketed(self.spark, path, key, self.buckets, schema)
         return self.spark.read.parquet(path)
 
+    def build(self, threads: int = 3) -> None:
+        """Build every stored table, independent ones concurrently.
+
+        The inspections and violations chains only meet at the pull outcomes,
+        so their small jobs overlap instead of queueing one after another.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        waves = [["initial_inspections", "initial_violations", "inspection_outcomes"],
+                 ["violation_outcomes", "refreshed_inspections"],
+                 ["refreshed_violations", "current_inspections"],
+                 ["latest_inspections"]]
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for wave in waves:
+                list(pool.map(self.table, wave))
+
     def _initial_inspections(self) -> DataFrame:
         return IL.initial_inspections(self.landed("inspection_history"),
                                       self.landed("saved_geocodes"), self.initial_run_ts)
