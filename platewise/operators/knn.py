@@ -62,7 +62,7 @@ def _restaurants(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     return located, unlocated
 
 
-def _covered_radius_miles(cell: float) -> Column:
+def _covered_radius_miles(cell: Column) -> Column:
     """Distance from the point to the edge of its 3 x 3 cell square, in miles.
 
     North-south it is the latitude gap; east-west it is the distance to the
@@ -79,7 +79,7 @@ def _covered_radius_miles(cell: float) -> Column:
     return F.when(ok, F.least(r_lat, r_lon)).otherwise(F.lit(0.0))
 
 
-def _square_covers(cell: float, bbox: tuple[float, float, float, float]) -> Column:
+def _square_covers(cell: Column, bbox: tuple[float, float, float, float]) -> Column:
     lat, lon = F.col("_qlat"), F.col("_qlon")
     cx, cy = F.floor(lat / cell), F.floor(lon / cell)
     min_lat, max_lat, min_lon, max_lon = bbox
@@ -87,23 +87,37 @@ def _square_covers(cell: float, bbox: tuple[float, float, float, float]) -> Colu
             & ((cy - 1) * cell <= min_lon) & ((cy + 2) * cell > max_lon))
 
 
-def _level(points: DataFrame, located: DataFrame, cell: float,
-           bbox: tuple[float, float, float, float]) -> DataFrame:
-    """Ranked candidates of ``points`` at one grid level, with ``_exact`` per point.
+def _cell(base: float) -> Column:
+    return F.lit(base) * F.pow(F.lit(float(LEVEL_GROWTH)), F.col("_lvl"))
+
+
+def _grid(located: DataFrame, base: float, levels: int) -> DataFrame:
+    """Every located restaurant's cell at every level: (_lvl, _cx, _cy, permit, coordinates).
+
+    Restaurants are few next to inspections, and the copy per level lets
+    points of any level be answered by one equi-join.
+    """
+    return (located.select("permit_number", "_rlat", "_rlon")
+            .withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+            .withColumns({"_cx": F.floor(F.col("_rlat") / _cell(base)),
+                          "_cy": F.floor(F.col("_rlon") / _cell(base))}))
+
+
+def _pass(points: DataFrame, grid: DataFrame, base: float,
+          bbox: tuple[float, float, float, float]) -> DataFrame:
+    """Ranked candidates of ``points`` (each at its own ``_lvl``), with ``_exact``.
 
     Only the permit number and coordinates travel through the join and the
     ranking; the answer columns are joined back for the final rows.
     """
-    cells = (located.select("permit_number", "_rlat", "_rlon")
-             .withColumns({"_cx": F.floor(F.col("_rlat") / cell),
-                           "_cy": F.floor(F.col("_rlon") / cell)}))
+    cell = _cell(base)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     probes = (points.withColumn("_o", F.explode(offsets))
-              .select(*POINT, "_k",
+              .select(*POINT, "_k", "_lvl",
                       (F.floor(F.col("_qlat") / cell) + F.col("_o.dx")).alias("_cx"),
                       (F.floor(F.col("_qlon") / cell) + F.col("_o.dy")).alias("_cy")))
-    pairs = (probes.join(cells, ["_cx", "_cy"])
+    pairs = (probes.join(grid, ["_lvl", "_cx", "_cy"])
              .withColumn("distance", distance_miles(F.col("_qlat"), F.col("_qlon"),
                                                     F.col("_rlat"), F.col("_rlon"))))
     rank = F.row_number().over(Window.partitionBy(*POINT).orderBy(*answer_order()))
@@ -117,50 +131,63 @@ def _level(points: DataFrame, located: DataFrame, cell: float,
     return top.select(*POINT, "_k", "rank", "permit_number", "distance", exact.alias("_exact"))
 
 
-def _base_cell(bbox: tuple[float, float, float, float], n_located: int,
-               mean_k: float) -> float:
-    """Cell edge whose 3 x 3 square holds about twice the mean ``k`` restaurants
-    at the average density of the data, so most points are exact at level 0."""
+def _base_cell(bbox: tuple[float, float, float, float], n_located: int) -> float:
+    """Cell edge whose 3 x 3 square holds about two restaurants at the average
+    density of the data (the level for k = 1)."""
     height = max(bbox[1] - bbox[0], MIN_CELL_DEGREES)
     width = max(bbox[3] - bbox[2], MIN_CELL_DEGREES)
-    square = height * width * min(1.0, 2.0 * mean_k / n_located)
+    square = height * width * min(1.0, 2.0 / n_located)
     return max(MIN_CELL_DEGREES, math.sqrt(square) / 3)
 
 
+def _start_level(levels: int) -> Column:
+    """The level whose square is expected to hold about 2k restaurants:
+    the square's area grows nine-fold per level, so level = ceil(log_9 k)."""
+    lvl = F.ceil(F.log(9.0, F.col("_k").cast("double")))
+    return F.least(F.lit(levels - 1), F.greatest(F.lit(0), lvl)).cast("int")
+
+
 def nearest_for_points(points: DataFrame, latest: DataFrame,
                        base_cell: float | None = None) -> DataFrame:
     """Top ``_k`` restaurants for each distinct point (``_qlat``, ``_qlon``, ``_k``).
 
     Returns ``_qlat, _qlon, rank`` and the answer columns, ranks 1..k in
-    answer order. Each level's result is written once to the shared work
-    folder and read back, cutting the lineage between levels.
+    answer order. Each point starts at the level its ``k`` needs at the
+    data's density and climbs one level per pass until exact; each pass is
+    written once to the shared work folder, cutting the lineage between
+    passes.
     """
     located, unlocated = _restaurants(latest)
     stats = located.agg(F.min("_rlat"), F.max("_rlat"), F.min("_rlon"), F.max("_rlon"),
                         F.count(F.lit(1))).first()
     n_located = stats[4]
     answers = []
-    pending = points.where(F.col("_k") > 0)
     if n_located:
-        bbox = tuple(float(x) for x in stats[:4])
-        cell = base_cell or _base_cell(bbox, n_located,
-                                       points.agg(F.avg("_k")).first()[0] or 1.0)
         spark = points.sparkSession
-        pending = materialize(pending, spark, "knn-points")
+        bbox = tuple(float(x) for x in stats[:4])
+        base = base_cell or _base_cell(bbox, n_located)
+        # Enough levels for a square that holds both any point and every
+        # restaurant, so every point is exact by the last level.
+        far = points.agg(F.max(F.greatest(F.abs("_qlat"), F.abs("_qlon")))).first()[0] or 0.0
+        reach = max(720.0, 4.0 * float(far), *[4.0 * abs(v) for v in bbox])
+        levels = 2 + math.ceil(math.log(reach / base, LEVEL_GROWTH))
+        grid = materialize(_grid(located, base, levels), spark, "knn-grid")
+        pending = materialize(points.where(F.col("_k") > 0)
+                              .withColumn("_lvl", _start_level(levels)), spark, "knn-points")
         for _ in range(MAX_LEVELS):
             if pending.isEmpty():
                 break
             started = time.perf_counter()
-            level = materialize(_level(pending, located, cell, bbox), spark, "knn-level")
+            level = materialize(_pass(pending, grid, base, bbox), spark, "knn-pass")
             exact = level.where("_exact")
             answers.append(exact)
-            # A point with no candidate at this level has no row in ``level``,
-            # so the next level takes every pending point not yet exact.
+            # A point with no candidate at its level has no row in ``level``,
+            # so the next pass takes every pending point not yet exact.
             pending = materialize(
-                pending.join(exact.select(*POINT).distinct(), POINT, "left_anti"),
+                pending.join(exact.select(*POINT).distinct(), POINT, "left_anti")
+                .withColumn("_lvl", F.least(F.col("_lvl") + 1, F.lit(levels - 1))),
                 spark, "knn-points")
-            _LOG.info("grid level: cell %.5f deg, %.2f s", cell, time.perf_counter() - started)
-            cell *= LEVEL_GROWTH
+            _LOG.info("grid pass: %.2f s", time.perf_counter() - started)
     result = None
     for a in answers:
         part = a.select(*POINT, "rank", "permit_number", "distance")
