@@ -94,10 +94,6 @@ def apply_locations(inspections: DataFrame, locations: DataFrame,
         for c in inspections.columns])
 
 
-# Parsed shape of a geocoder reply body.
-REPLY_BODY = "struct<status:string,results:array<struct<geometry:struct<location:struct<lat:double,lng:double>>>>>"
-
-
 def _reply_fields(replies: DataFrame) -> DataFrame:
     """Add parsed reply columns: object check, status text, last result's location."""
     v = F.try_parse_json(F.col("body"))

@@ -87,10 +87,6 @@ def _feed_name(c: str) -> str:
     return S.RAW_TO_FEED.get(c, c)
 
 
-def _inspection_order(cols_from: str) -> str:
-    return ", ".join(f"{cols_from}.{c}" if c else c for c in S.INSPECTION_COLUMNS)
-
-
 def current_tables_ctes(inspection_feed: str = "inspection_feed",
                         violation_feed: str = "violation_feed") -> str:
     """CTEs of the initial load, the refresh replay and the geocode backfill."""

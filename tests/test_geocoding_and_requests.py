@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from platewise.operators import geocoding as G
 from platewise.operators import nearest as N
 from platewise.plans.state import backfill_geocodes
