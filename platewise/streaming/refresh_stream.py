@@ -49,6 +49,11 @@ def announce_pulls(spark: SparkSession, feed: DataFrame, folder: str) -> int:
     return written
 
 
+def _announced(batch: DataFrame) -> list[int]:
+    """Pull ids named by the manifests of one micro-batch (one small row each), in order."""
+    return sorted(r.pull_id for r in batch.select("pull_id").collect())
+
+
 def _run_stream(spark: SparkSession, manifests: str, checkpoint: str, handle) -> None:
     stream = (spark.readStream.schema(MANIFEST_SCHEMA)
               .option("maxFilesPerTrigger", 1).json(manifests))
@@ -66,11 +71,10 @@ def stream_inspection_pulls(spark: SparkSession, runner: RN.RefreshRunner,
     """Apply every announced inspections pull, one micro-batch per pull."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = runner.committed(RN.INSPECTIONS)
-        for r in batch.orderBy("pulled_at", "pull_id").collect():
-            if r.pull_id not in done:
+        for pull_id in _announced(batch):
+            if pull_id not in done:
                 runner.apply_inspections(
-                    inspection_feed.where(F.col("pull_id") == r.pull_id), r.pull_id,
-                    stage=False)
+                    inspection_feed.where(F.col("pull_id") == pull_id), pull_id, stage=False)
     _run_stream(spark, manifests, checkpoint, handle)
 
 
@@ -85,16 +89,15 @@ def stream_violation_pulls(spark: SparkSession, runner: RN.RefreshRunner,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         done_v = runner.committed(RN.VIOLATIONS)
-        for r in batch.orderBy("pulled_at", "pull_id").collect():
-            if r.pull_id in done_v:
+        for pull_id in _announced(batch):
+            if pull_id in done_v:
                 continue
-            done_i = runner.committed(RN.INSPECTIONS)
-            status = done_i.get(r.pull_id)
+            status = runner.committed(RN.INSPECTIONS).get(pull_id)
             if status is None:
-                pull = inspection_feed.where(F.col("pull_id") == r.pull_id)
-                status = runner.apply_inspections(pull, r.pull_id, stage=False)
-            runner.apply_violations(violation_feed.where(F.col("pull_id") == r.pull_id),
-                                    r.pull_id, status, stage=False)
+                pull = inspection_feed.where(F.col("pull_id") == pull_id)
+                status = runner.apply_inspections(pull, pull_id, stage=False)
+            runner.apply_violations(violation_feed.where(F.col("pull_id") == pull_id),
+                                    pull_id, status, stage=False)
     _run_stream(spark, manifests, checkpoint, handle)
 
 
