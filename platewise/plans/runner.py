@@ -12,9 +12,9 @@ of the table:
     <root>/stage/<table>/                    the raw stage of the last pull
 
 A pull counts as committed only once its log record exists; the record is
-written under a hidden name and renamed into place. A stop before that leaves at most an
-uncommitted change folder, which is ignored and rewritten when the job
-resumes at the first uncommitted pull. Failed pulls are committed too (with
+written under a hidden name and renamed into place. A stop before that
+leaves at most an uncommitted change folder, which is ignored and rewritten
+when the job resumes at the first uncommitted pull. Failed pulls are committed too (with
 their reason), so they are never retried. :meth:`RefreshRunner.compact`
 folds the changes into a new base when the change folders pile up.
 """
@@ -68,9 +68,8 @@ class RefreshRunner:
         path = f"{self.root}/changes/{table}"
         return path if pull_id is None else f"{path}/pull_id={pull_id}"
 
-    def _log(self, table: str, pull_id: int | None = None) -> str:
-        path = f"{self.root}/log/{table}"
-        return path if pull_id is None else f"{path}/pull_id={pull_id}"
+    def _log(self, table: str) -> str:
+        return f"{self.root}/log/{table}"
 
     def stage_path(self, table: str) -> str:
         return f"{self.root}/stage/{table}"
