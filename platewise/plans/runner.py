@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.operators import merge as M
@@ -125,37 +125,70 @@ class RefreshRunner:
     # -- one pull (streaming) ----------------------------------------------------------
 
     def apply_inspections(self, pull: DataFrame, pull_id: int, stage: bool = True) -> str:
-        """Check, load and commit one inspections pull; returns its status."""
-        # One pull's records are small (one lookback window); keep them for
-        # both the check and the write.
-        records = RF.inspection_records(pull).persist()
-        first = RF.inspection_outcomes(records).first()
-        status = first.status if first else RF.SUCCESS
+        """Check, load and commit one inspections pull; returns its status.
+
+        One job: the typed kept rows are written to the pull's change folder
+        while ``observe`` counts the checks over all of the pull's records
+        (a window over the pull's ids counts repeats). The commit record then
+        says whether the written rows count; a failed pull's rows are never
+        read.
+        """
+        records = RF.inspection_records(pull).withColumn(
+            "_same_id", F.sum(F.col("_kept").cast("int")).over(Window.partitionBy("inspection_id")))
+        kept, has_id = F.col("_kept"), F.col("inspection_id").isNotNull()
+        checks = [F.count(F.lit(1)).alias("records"),
+                  F.max("pulled_at").alias("pulled_at"),
+                  F.sum(F.col("_date_bad").cast("long")).alias("date_failures"),
+                  F.sum((kept & F.col("_row_bad")).cast("long")).alias("value_failures"),
+                  F.sum((kept & ~has_id).cast("long")).alias("null_ids"),
+                  F.sum(F.when(kept & has_id & (F.col("_same_id") > 1),
+                               1.0 / F.col("_same_id"))).alias("repeated_ids")]
+        obs = Observation()
+        observed = records.observe(obs, *checks)
         if stage:
             TB.write_table(ST.stage_inspections(pull), self.stage_path(INSPECTIONS))
-        if status == RF.SUCCESS and first is not None:
-            TB.write_table(RF.inspection_changes(records, None),
-                           self._changes(INSPECTIONS, pull_id))
-        self._commit(INSPECTIONS, pull_id, first)
-        records.unpersist()
-        return status
+        TB.write_table(RF.inspection_changes(observed, None), self._changes(INSPECTIONS, pull_id))
+        m = _observed(obs, records, checks)
+        outcome = None
+        if m["records"]:
+            parts = {"records with a date failing typing": m["date_failures"] or 0,
+                     "kept records with a value failing typing": m["value_failures"] or 0,
+                     "kept records with a NULL inspection_id": m["null_ids"] or 0,
+                     "inspection_ids kept more than once": round(m["repeated_ids"] or 0)}
+            outcome = _Outcome(pull_id, m["pulled_at"], m["records"], parts)
+        self._commit(INSPECTIONS, pull_id, outcome)
+        return outcome.status if outcome else RF.SUCCESS
 
     def apply_violations(self, pull: DataFrame, pull_id: int,
                          inspections_status: str | None, stage: bool = True) -> str:
-        """Check, load and commit one violations pull after its inspections pull."""
-        records = RF.violation_records(pull).persist()
-        insp = _statuses(self.spark, {pull_id: inspections_status or RF.SUCCESS})
-        first = RF.violation_outcomes(records, insp).first()
-        skipped = inspections_status == RF.FAILURE
-        status = first.status if first else (RF.SKIPPED if skipped else RF.SUCCESS)
+        """Check, load and commit one violations pull after its inspections pull.
+
+        Like :meth:`apply_inspections`, one job writes the counted changes and
+        observes the checks. After a failed inspections pull the violations
+        pull is recorded as skipped.
+        """
+        records = RF.violation_records(pull)
+        kept = F.col("_kept")
+        checks = [F.count(F.lit(1)).alias("records"),
+                  F.max("pulled_at").alias("pulled_at"),
+                  F.sum(F.col("_date_bad").cast("long")).alias("date_failures"),
+                  F.sum((kept & F.col("_key_gap")).cast("long")).alias("key_gaps")]
+        obs = Observation()
+        observed = records.observe(obs, *checks)
         if stage:
             TB.write_table(ST.stage_violations(pull), self.stage_path(VIOLATIONS))
-        if status == RF.SUCCESS and first is not None:
-            TB.write_table(RF.violation_changes(records, None),
-                           self._changes(VIOLATIONS, pull_id))
-        self._commit(VIOLATIONS, pull_id, first, status, SKIP_REASON if skipped else "")
-        records.unpersist()
-        return status
+        skipped = inspections_status == RF.FAILURE
+        TB.write_table(RF.violation_changes(observed, None), self._changes(VIOLATIONS, pull_id))
+        m = _observed(obs, records, checks)
+        outcome = None
+        if m["records"]:
+            parts = {"records with a date failing typing": m["date_failures"] or 0,
+                     "kept citations with an unusable key": m["key_gaps"] or 0}
+            outcome = _Outcome(pull_id, m["pulled_at"], m["records"], parts,
+                               SKIP_REASON if skipped else None)
+        self._commit(VIOLATIONS, pull_id, outcome, RF.SKIPPED if skipped else RF.SUCCESS,
+                     SKIP_REASON if skipped else "")
+        return outcome.status if outcome else (RF.SKIPPED if skipped else RF.SUCCESS)
 
     # -- whole runs -----------------------------------------------------------------
 
@@ -270,6 +303,32 @@ class RefreshRunner:
         return fresh
 
 
+def _observed(obs: Observation, records: DataFrame, checks: list) -> dict:
+    """The checks observed while the pull was written.
+
+    When the pull had no rows no task ran and nothing was observed; the same
+    checks are then computed by a plain aggregate.
+    """
+    try:
+        return obs.get
+    except Exception:
+        return records.agg(*checks).first().asDict()
+
+
+class _Outcome:
+    """Check result of one pull, shaped like a row of the pull outcome tables."""
+
+    def __init__(self, pull_id: int, pulled_at, records: int, failures: dict[str, int],
+                 skip_reason: str | None = None):
+        self.pull_id, self.pulled_at, self.records = pull_id, pulled_at, records
+        if skip_reason:
+            self.status, self.reason = RF.SKIPPED, skip_reason
+        else:
+            found = {label: n for label, n in failures.items() if n}
+            self.status = RF.FAILURE if found else RF.SUCCESS
+            self.reason = "; ".join(f"{label}: {n}" for label, n in found.items())
+
+
 def _statuses(spark: SparkSession, statuses: dict[int, str]) -> DataFrame:
     """Pull statuses as a small DataFrame (one row per pull of the run schedule)."""
     return spark.createDataFrame(sorted(statuses.items()) or [(-1, RF.SUCCESS)],
