@@ -10,8 +10,8 @@ answer of a point is exact once
   distance from the point to the edge of the searched square, or
 * the searched square holds every located restaurant.
 
-Points not yet exact move to the next level, whose cells are three times
-larger, so each level only handles the points that need it and the number of
+Points not yet exact move to the next level, whose cells are twice as
+large, so each level only handles the points that need it and the number of
 levels is logarithmic in the extent of the data. Identical points are
 answered once with the largest ``k`` asked there, so a point requested by a
 tenth of all requests costs one answer, not a hot join key.
@@ -36,7 +36,10 @@ from platewise.sources.tables import materialize
 # Smallest cell edge in degrees (about 40 feet), and the growth factor of the
 # cell edge from one level to the next. The base edge adapts to the data.
 MIN_CELL_DEGREES = 0.0001
-LEVEL_GROWTH = 3
+LEVEL_GROWTH = 2
+# Levels a point climbs after a pass that left it inexact: its square then
+# covers sixteen times the area, so few points need a third pass.
+LEVEL_STEP = 2
 # Rounding step of distances in miles: a restaurant further than the k-th
 # distance plus this step cannot tie with or beat it.
 ROUNDING_SLACK_MILES = 0.01
@@ -141,9 +144,9 @@ def _base_cell(bbox: tuple[float, float, float, float], n_located: int) -> float
 
 
 def _start_level(levels: int) -> Column:
-    """The level whose square is expected to hold about 2k restaurants:
-    the square's area grows nine-fold per level, so level = ceil(log_9 k)."""
-    lvl = F.ceil(F.log(9.0, F.col("_k").cast("double")))
+    """The level whose square is expected to hold about 2k restaurants: the
+    square's area grows by the growth factor squared per level."""
+    lvl = F.ceil(F.log(float(LEVEL_GROWTH ** 2), F.col("_k").cast("double")))
     return F.least(F.lit(levels - 1), F.greatest(F.lit(0), lvl)).cast("int")
 
 
@@ -153,7 +156,7 @@ def nearest_for_points(points: DataFrame, latest: DataFrame,
 
     Returns ``_qlat, _qlon, rank`` and the answer columns, ranks 1..k in
     answer order. Each point starts at the level its ``k`` needs at the
-    data's density and climbs one level per pass until exact; each pass is
+    data's density and climbs ``LEVEL_STEP`` levels per pass until exact; each pass is
     written once to the shared work folder, cutting the lineage between
     passes.
     """
@@ -185,7 +188,7 @@ def nearest_for_points(points: DataFrame, latest: DataFrame,
             # so the next pass takes every pending point not yet exact.
             pending = materialize(
                 pending.join(exact.select(*POINT).distinct(), POINT, "left_anti")
-                .withColumn("_lvl", F.least(F.col("_lvl") + 1, F.lit(levels - 1))),
+                .withColumn("_lvl", F.least(F.col("_lvl") + LEVEL_STEP, F.lit(levels - 1))),
                 spark, "knn-points")
             _LOG.info("grid pass: %.2f s", time.perf_counter() - started)
     result = None
