@@ -262,7 +262,8 @@ def _with(body: str, **feeds) -> str:
     return f"WITH {current_tables_ctes(**feeds)}\n{body}"
 
 
-def _distance(lat: float, lon: float, table: str = "") -> str:
+def _distance(lat, lon, table: str = "") -> str:
+    """Distance in miles from the point (numbers or SQL expressions) to the row."""
     p = f"{table}." if table else ""
     lat2 = f"CAST({p}latitude AS DOUBLE)"
     lon2 = f"CAST({p}longitude AS DOUBLE)"
@@ -478,6 +479,99 @@ SELECT 'sentinel_scores', count(*) FROM inspection_history
 WHERE score = 'P' OR last_inspection_score = 'P' OR prior_inspection_score = 'P'""")
 
 
+_NUMBER_TYPES = "('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')"
+
+
+def _last(key: str) -> str:
+    """JSON text of the last value of ``key`` in the payload object (repeats: last wins)."""
+    return f"list_filter(pairs, lambda x: x[1] = '{key}')[-1][2]"
+
+
+def _truthy(v: str) -> str:
+    t = f"json_type({v})"
+    return (f"coalesce(NOT ({v} IS NULL OR {t} = 'NULL' OR ({t} = 'BOOLEAN' AND {v} = 'false')"
+            f" OR ({t} IN {_NUMBER_TYPES} AND TRY_CAST({v} AS DOUBLE) = 0)"
+            f" OR ({t} = 'VARCHAR' AND json_extract_string({v}, '$') = '')"
+            f" OR ({t} = 'ARRAY' AND json_array_length({v}) = 0)"
+            f" OR ({t} = 'OBJECT' AND len(json_keys({v})) = 0)), false)")
+
+
+VALIDATED_REQUESTS_CTES = f"""
+req_json AS (
+  SELECT request_id, received_at,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS jp
+  FROM score_requests
+),
+req_pairs AS (
+  SELECT *, list_zip(json_keys(jp), json_extract(jp, '$.*')) AS pairs,
+         list_sort(list_distinct(json_keys(jp))) AS keys
+  FROM req_json
+),
+req_values AS (
+  SELECT request_id, received_at, keys,
+         {_last('token')} AS token, {_last('token_type')} AS token_type,
+         {_last('latitude')} AS lat, {_last('longitude')} AS lon, {_last('num_scores')} AS n
+  FROM req_pairs
+),
+validated AS (
+  SELECT request_id, received_at, is_valid,
+    CASE WHEN is_valid AND json_type(lat) IN {_NUMBER_TYPES} THEN TRY_CAST(lat AS DOUBLE) END AS latitude,
+    CASE WHEN is_valid AND json_type(lon) IN {_NUMBER_TYPES} THEN TRY_CAST(lon AS DOUBLE) END AS longitude,
+    CASE WHEN is_valid AND (json_type(n) IN ('UBIGINT', 'BIGINT', 'HUGEINT')
+                            OR (json_type(n) = 'DOUBLE' AND NOT regexp_matches(n, '[eE]')
+                                AND TRY_CAST(n AS DOUBLE) = floor(TRY_CAST(n AS DOUBLE))))
+         THEN TRY_CAST(TRY_CAST(n AS DOUBLE) AS INTEGER) END AS num_scores
+  FROM (SELECT *, coalesce(keys = ['latitude', 'longitude', 'num_scores', 'token', 'token_type']
+                           AND {_truthy('token')} AND {_truthy('token_type')}, false) AS is_valid
+        FROM req_values)
+),
+usable_requests AS (
+  SELECT * FROM validated
+  WHERE is_valid AND latitude IS NOT NULL AND longitude IS NOT NULL AND num_scores >= 0
+),
+request_answers AS (
+  SELECT request_id, CAST(rank AS INTEGER) AS rank, facility AS restaurant, address, city,
+         state, zipcode, inspection_date, score, latitude, longitude, distance
+  FROM (
+    SELECT r.request_id, r.num_scores, l.*,
+           {_distance('r.latitude', 'r.longitude', 'l')} AS distance,
+           row_number() OVER (PARTITION BY r.request_id
+                              ORDER BY {_distance('r.latitude', 'r.longitude', 'l')} ASC NULLS LAST,
+                                       l.permit_number ASC NULLS LAST) AS rank
+    FROM usable_requests r CROSS JOIN latest_inspections l)
+  WHERE rank <= num_scores
+)"""
+
+
+def _with_requests(body: str) -> str:
+    return f"WITH {current_tables_ctes()},{VALIDATED_REQUESTS_CTES}\n{body}"
+
+
+VALIDATE_SCORE_REQUESTS_SQL = _with_requests(
+    "SELECT request_id, received_at, is_valid, latitude, longitude, num_scores FROM validated")
+CLOSEST_RESTAURANTS_BATCH_SQL = _with_requests("SELECT * FROM request_answers")
+SERVE_SCORE_REQUESTS_SQL = _with_requests("""
+SELECT request_id, rank, restaurant, strftime(inspection_date, '%m/%d/%y') AS inspection_date, score
+FROM request_answers""")
+SCORE_REQUEST_OUTCOMES_SQL = _with_requests("""
+SELECT CAST(v.received_at AS DATE) AS received_day, count(*) AS requests,
+       count(*) FILTER (WHERE v.is_valid) AS valid,
+       count(*) FILTER (WHERE a.n > 0) AS answered,
+       CAST(coalesce(sum(a.n), 0) AS BIGINT) AS result_rows
+FROM validated v
+LEFT JOIN (SELECT request_id, count(*) AS n FROM request_answers GROUP BY request_id) a
+  ON v.request_id = a.request_id
+GROUP BY 1""")
+REJECTED_SCORE_REQUESTS_SQL = _with_requests("""
+SELECT request_id, received_at,
+       CASE WHEN NOT is_valid THEN 'invalid payload'
+            WHEN latitude IS NULL OR longitude IS NULL THEN 'no point'
+            ELSE 'no usable result count' END AS reason
+FROM validated
+WHERE NOT (is_valid AND latitude IS NOT NULL AND longitude IS NOT NULL
+           AND coalesce(num_scores >= 0, false))""")
+
+
 # Reference SQL per query name.
 REFERENCE_SQL = {
     "sentinel_scores": SENTINEL_SCORES_SQL,
@@ -528,4 +622,10 @@ REFERENCE_SQL = {
     "history_cast_failures": HISTORY_CAST_FAILURES_SQL,
     "history_violation_key_gaps": HISTORY_VIOLATION_KEY_GAPS_SQL,
     "closest_restaurants_after_initial_load": CLOSEST_AFTER_INITIAL_LOAD_SQL,
+    "validate_score_requests": VALIDATE_SCORE_REQUESTS_SQL,
+    "closest_restaurants_batch": CLOSEST_RESTAURANTS_BATCH_SQL,
+    "serve_score_requests": SERVE_SCORE_REQUESTS_SQL,
+    "score_requests_stream": SERVE_SCORE_REQUESTS_SQL,
+    "score_request_outcomes": SCORE_REQUEST_OUTCOMES_SQL,
+    "rejected_score_requests": REJECTED_SCORE_REQUESTS_SQL,
 }

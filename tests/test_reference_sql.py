@@ -13,6 +13,7 @@ from platewise.plans import runner as RN
 from platewise.plans.reference_sql import REFERENCE_SQL
 from platewise.sources.tables import LANDED_SCHEMAS
 from platewise.streaming import refresh_stream as RS
+from platewise.streaming import scoring_stream as SS
 from tests.conftest import data_dir
 
 SCALE = "sf0.01"
@@ -22,7 +23,7 @@ SLOW = {"refresh_inspections_stream", "refresh_violations_stream"}
 
 
 def _job(name):
-    for module in (Qy, RN, RS):
+    for module in (Qy, RN, RS, SS):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
