@@ -496,6 +496,9 @@ def _truthy(v: str) -> str:
             f" OR ({t} = 'OBJECT' AND len(json_keys({v})) = 0)), false)")
 
 
+# Request checks and answers stated the plain way: every usable request paired
+# with every restaurant and ranked. This brute-force definition runs only in
+# DuckDB, as the check the grid k-nearest join is compared against.
 VALIDATED_REQUESTS_CTES = f"""
 req_json AS (
   SELECT request_id, received_at,
