@@ -104,20 +104,20 @@ class Warehouse:
             return TB.read_bucketed(self.spark, path, key, self.buckets, schema)
         return self.spark.read.parquet(path)
 
-    def build(self, threads: int = 3) -> None:
+    def build(self, threads: int = 4) -> None:
         """Build every stored table, independent ones concurrently.
 
-        The inspections and violations chains only meet at the pull outcomes,
-        so their small jobs overlap instead of queueing one after another.
+        Each table builds its inputs first under their locks, so submitting
+        all of them at once lets the inspections and violations chains, which
+        only meet at the pull outcomes, run side by side.
         """
         from concurrent.futures import ThreadPoolExecutor
-        waves = [["initial_inspections", "initial_violations", "inspection_outcomes"],
-                 ["violation_outcomes", "refreshed_inspections"],
-                 ["refreshed_violations", "current_inspections"],
-                 ["latest_inspections"]]
+        order = ["latest_inspections", "refreshed_violations", "current_inspections",
+                 "refreshed_inspections", "violation_outcomes", "inspection_outcomes",
+                 "initial_violations", "initial_inspections"]
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for wave in waves:
-                list(pool.map(self.table, wave))
+            for future in [pool.submit(self.table, name) for name in reversed(order)]:
+                future.result()
 
     def _initial_inspections(self) -> DataFrame:
         return IL.initial_inspections(self.landed("inspection_history"),
