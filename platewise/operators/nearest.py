@@ -130,8 +130,16 @@ def validate_requests(requests: DataFrame, payload: str = "payload",
 
 
 def answerable(validated: DataFrame) -> Column:
-    return (F.col("is_valid") & F.col("latitude").isNotNull()
-            & F.col("longitude").isNotNull() & (F.col("num_scores") >= 0))
+    """True for a valid request with a point and a result count of at least 0."""
+    return F.coalesce(F.col("is_valid") & F.col("latitude").isNotNull()
+                      & F.col("longitude").isNotNull() & (F.col("num_scores") >= 0), F.lit(False))
+
+
+def rejection_reason() -> Column:
+    """Why a validated request gets no answer."""
+    return (F.when(~F.col("is_valid"), F.lit("invalid payload"))
+            .when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("no point"))
+            .otherwise(F.lit("no usable result count")))
 
 
 # --- SQL table function ---------------------------------------------------------

@@ -387,8 +387,4 @@ def rejected_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests the scoring service does not answer, with the reason."""
     valid = validate_score_requests(spark, data_dir)
     return (valid.where(~N.answerable(valid))
-            .select("request_id", "received_at",
-                    F.when(~F.col("is_valid"), F.lit("invalid payload"))
-                    .when(F.col("latitude").isNull() | F.col("longitude").isNull(),
-                          F.lit("no point"))
-                    .otherwise(F.lit("no usable result count")).alias("reason")))
+            .select("request_id", "received_at", N.rejection_reason().alias("reason")))

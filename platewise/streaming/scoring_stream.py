@@ -29,9 +29,7 @@ def answer_batch(batch: DataFrame, latest: DataFrame, out: str, batch_id: int) -
     TB.write_table(answers, f"{out}/answers/batch_id={batch_id}")
     TB.drop_scratch(latest.sparkSession, mark)
     rejected = valid.where(~N.answerable(valid)).select(
-        "request_id", "received_at",
-        F.when(~F.col("is_valid"), F.lit("invalid payload"))
-         .otherwise(F.lit("no usable point or result count")).alias("reason"))
+        "request_id", "received_at", N.rejection_reason().alias("reason"))
     TB.write_table(rejected, f"{out}/rejected/batch_id={batch_id}")
     valid.unpersist()
 
@@ -74,3 +72,14 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     serve_stream(spark, w.data_dir, w.latest(), out, f"{out}/_checkpoint",
                  file_glob="score_requests.parquet")
     return read_answers(spark, out)
+
+
+def read_rejected(spark: SparkSession, out: str) -> DataFrame:
+    """Requests the stream did not answer (invalid, no point or no usable count), with reasons."""
+    paths = [p for p in files.list_dirs(spark, f"{out}/rejected")
+             if files.is_complete(spark, p)]
+    schema = "request_id long, received_at timestamp_ntz, reason string"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return (spark.read.option("basePath", f"{out}/rejected").parquet(*paths)
+            .select("request_id", "received_at", "reason"))
