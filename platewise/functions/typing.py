@@ -98,3 +98,8 @@ def bad(kind: str, c: Column) -> Column:
     if kind == "sentinel_int":
         return failed & ~c.isin(SCORE_SENTINELS)
     return failed
+
+
+def timestamp_literal(ts) -> Column:
+    """A zoneless timestamp literal, independent of the Python and session time zones."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

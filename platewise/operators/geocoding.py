@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platewise.functions.text import geocode_query
+from platewise.session import allow_repeated_json_keys
 from platewise.sources.schemas import ADDRESS_KEY, COORDINATE
 
 
@@ -96,6 +97,7 @@ def apply_locations(inspections: DataFrame, locations: DataFrame,
 
 def _reply_fields(replies: DataFrame) -> DataFrame:
     """Add parsed reply columns: object check, status text, last result's location."""
+    allow_repeated_json_keys(replies.sparkSession)
     v = F.try_parse_json(F.col("body"))
     status = F.try_variant_get(v, "$.status", "variant")
     last = F.try_element_at(F.try_variant_get(v, "$.results", "array<variant>"), F.lit(-1))

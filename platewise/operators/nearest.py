@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.geo import distance_miles
 from platewise.functions.text import short_date
+from platewise.session import allow_repeated_json_keys
 from platewise.sources import schemas as S
 
 
@@ -112,6 +113,7 @@ def validate_requests(requests: DataFrame, payload: str = "payload",
     leave this function.
     """
     keep = keep or ["request_id", "received_at"]
+    allow_repeated_json_keys(requests.sparkSession)
     v = F.try_parse_json(F.col(payload))
     field = {k: F.try_variant_get(v, f"$.{k}", "variant") for k in REQUEST_KEYS}
     keys = F.array_sort(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")))

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions import typing as TY
 from platewise.operators import geocoding as G
 from platewise.operators import merge as M
 from platewise.operators import staging as ST
@@ -60,7 +61,7 @@ def initial_inspections(history: DataFrame, saved_geocodes: DataFrame,
     """
     if check:
         check_inspection_history(history)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = TY.timestamp_literal(run_ts)
     typed = ST.type_inspections(history)
     table = S.conform(M.insert_new(typed, S.INSPECTION_COLUMNS, ts), S.INSPECTIONS_SCHEMA)
     table = G.reset_coordinates(table)
@@ -87,6 +88,6 @@ def initial_violations(history: DataFrame, run_ts: dt.datetime,
     """Citations of the history file counted per key, both stamps ``run_ts``."""
     if check:
         check_violation_history(history)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = TY.timestamp_literal(run_ts)
     counts = ST.count_violations(history)
     return S.conform(M.insert_new(counts, S.VIOLATION_COLUMNS, ts), S.VIOLATIONS_SCHEMA)

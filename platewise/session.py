@@ -41,6 +41,15 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """JSON parsed into variants keeps the last value of a repeated key.
+
+    The parser takes this setting when an expression is built, so operators
+    that parse JSON call this first.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for materialized tables, pull logs and stream state.
 

@@ -116,5 +116,7 @@ def read_feed(spark: SparkSession, fetch: Fetch, kind: str, start: dt.date,
 def as_pull(records: DataFrame, pull_id: int, pulled_at: dt.datetime) -> DataFrame:
     """Stamp freshly read feed records as one landed pull (``pull_id``, ``pulled_at`` first)."""
     from pyspark.sql import functions as F
+
+    from platewise.functions.typing import timestamp_literal
     return records.select(F.lit(pull_id).cast("long").alias("pull_id"),
-                          F.lit(pulled_at).cast("timestamp_ntz").alias("pulled_at"), "*")
+                          timestamp_literal(pulled_at).alias("pulled_at"), "*")

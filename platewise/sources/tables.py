@@ -32,7 +32,13 @@ def landed_path(folder: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table (``<folder>/<name>.parquet``) with its fixed schema."""
+    """Read one landed table (``<folder>/<name>.parquet``) with its fixed schema.
+
+    The session gets the settings the jobs rely on first (see
+    :data:`platewise.session.SESSION_SETTINGS`).
+    """
+    from platewise.session import apply_settings
+    apply_settings(spark)
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(folder, name))
 
 

@@ -89,3 +89,26 @@ def test_geocode_query_text(spark):
                                                 F.col("z")).alias("q")).collect()]
     assert got == ["12+Oak+St+%232+East+Point+GA+30344",
                    "1+A%2AB~C+X+GA+30344%201234", None]
+
+
+def test_timestamp_literal_ignores_time_zones(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = spark.range(1).select(TY.timestamp_literal(dt.datetime(2024, 1, 1, 6, 30))
+                                    .alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2024, 1, 1, 6, 30)
+
+
+def test_repeated_json_keys_keep_the_last_value_in_any_session(spark):
+    from platewise.operators import nearest as N
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    # Made-up request: the latitude appears twice.
+    payload = ('{"token": "t", "token_type": "k", "latitude": 1.5, "longitude": 2.5, '
+               '"num_scores": 3, "latitude": 4.5}')
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), payload)],
+                               "request_id long, received_at timestamp_ntz, payload string")
+    row = N.validate_requests(df).first()
+    assert row.is_valid and row.latitude == 4.5
