@@ -36,9 +36,10 @@ def build_session(master: str | None = None, app_name: str = "platewise",
 
 
 def apply_settings(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
+    """Apply the runtime SQL settings to an existing session (only those that differ)."""
     for key, value in SESSION_SETTINGS.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def allow_repeated_json_keys(spark: SparkSession) -> None:
