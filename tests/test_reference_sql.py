@@ -62,3 +62,9 @@ def test_query_matches_reference_sql(spark, duck, name):
     actual = _rows(got.collect())
     assert len(actual) == len(expected)
     assert actual == expected
+
+
+def test_worklist_size_estimate_is_within_five_percent(spark):
+    estimate = Qy.geocode_worklist_size_estimate(spark, data_dir(SCALE)).first()[0]
+    exact = Qy.geocode_worklist(spark, data_dir(SCALE)).count()
+    assert abs(estimate - exact) <= 0.05 * exact
