@@ -114,3 +114,25 @@ def test_geocode_transport_error_is_recorded_for_retry(spark):
                                  "state string, zipcode string, query string")
     got = G.geocode(keys, broken, 1).collect()
     assert len(got) == 1 and got[0].http_status is None and got[0].body is None
+
+
+def test_failed_violations_keep_inspections_and_skip_geocoding(spark, scratch):
+    runner = RN.RefreshRunner(spark, f"{scratch}/runner")
+    runner.start(initial_inspections(spark.createDataFrame([], S.INSPECTION_HISTORY_SCHEMA),
+                                     spark.createDataFrame([], S.SAVED_GEOCODES_SCHEMA),
+                                     dt.datetime(2024, 1, 1)),
+                 initial_violations(spark.createDataFrame([], S.VIOLATION_HISTORY_SCHEMA),
+                                    dt.datetime(2024, 1, 1)))
+    t1 = dt.datetime(2024, 2, 1, 6)
+    ins = _pull(spark, 20240201, t1, [("1", "1 Main St", "90")])
+    row = {f: None for f in S.VIOLATION_FEED_FIELDS}
+    row.update(inspection_id="1", item="02B", type="Core", foodborne_illness_risk=None,
+               date="2024-01-30")
+    vio = spark.createDataFrame([(20240201, t1, *[row[f] for f in S.VIOLATION_FEED_FIELDS])],
+                                S.VIOLATION_FEED_SCHEMA)
+    report = SC.scheduled_run(spark, runner, 20240201, ins, vio, fake_geocoder,
+                              f"{scratch}/replies", 2)
+    assert (report.inspections_status, report.violations_status) == ("success", "failure")
+    assert report.addresses_to_geocode == 0
+    assert [r.inspection_id for r in runner.table(RN.INSPECTIONS).collect()] == ["1"]
+    assert runner.table(RN.VIOLATIONS).count() == 0
