@@ -10,7 +10,6 @@ so after a restart every request is answered exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platewise.operators import knn as K
 from platewise.operators import nearest as N
