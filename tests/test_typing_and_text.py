@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -112,3 +114,44 @@ def test_repeated_json_keys_keep_the_last_value_in_any_session(spark):
                                "request_id long, received_at timestamp_ntz, payload string")
     row = N.validate_requests(df).first()
     assert row.is_valid and row.latitude == 4.5
+
+
+def _python_int(text):
+    t = text.strip(" ")
+    if re.fullmatch(r"[+-]?[0-9]+", t) and -2**31 <= int(t) < 2**31:
+        return int(t)
+    return None
+
+
+def _python_date(text):
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})([T ].*)?", text, re.S)
+    us = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text)
+    try:
+        if m:
+            return dt.date(int(m[1]), int(m[2]), int(m[3]))
+        if us:
+            return dt.date(int(us[3]), int(us[1]), int(us[2]))
+    except ValueError:
+        return None
+    return None
+
+
+def _python_flag(text):
+    w = text.strip(" ").lower()
+    return True if w in TY.TRUE_WORDS else False if w in TY.FALSE_WORDS else None
+
+
+def test_parsers_agree_with_plain_rules_on_random_text(spark):
+    # Made-up strings: random mixes of digits, signs, spaces, separators and words.
+    rng = random.Random(7)
+    pieces = ["1", "9", "0", "12", "2021", "-", "+", " ", "/", "T", "02", "31", "13",
+              "yes", "No", "t", "OFF", "x", "2024-02-29", "2023-02-29", "\t", "00:00"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 5))) for _ in range(400)]
+    texts += ["2021-02-14T09:30:00.000", "2/14/2021", " 42 ", "2147483648", "-2147483648"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = df.select("v", TY.parse_int(F.col("v")).alias("i"), TY.parse_date(F.col("v")).alias("d"),
+                    TY.parse_flag(F.col("v")).alias("f")).collect()
+    for r in got:
+        assert r.i == _python_int(r.v), r.v
+        assert r.d == _python_date(r.v), r.v
+        assert r.f == _python_flag(r.v), r.v
