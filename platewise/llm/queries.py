@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.llm import decontamination, mixing, quality_rules, simhash, token_files
+from platewise.llm import chat, decontamination, licenses, mixing, quality_model, quality_rules, simhash, token_files, toxicity
 from platewise.llm.stores import table
 from platewise.session import work_dir
 
@@ -51,3 +51,23 @@ def tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document."""
     return decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learnt quality score of every document."""
+    return quality_model.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learnt toxicity score of every document."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def chat_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from the side of each participant."""
+    return chat.rotated(table(spark, folder, "conversations"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences and licence notices in every document."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
