@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.llm import chat, decontamination, licenses, mixing, quality_model, quality_rules, simhash, token_files, toxicity
+from platewise.llm import chat, decontamination, language_model, licenses, mixing, quality_model, quality_rules, simhash, token_files, toxicity
 from platewise.llm.stores import table
 from platewise.session import work_dir
 
@@ -71,3 +71,8 @@ def chat_records(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licences and licence notices in every document."""
     return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under two language models."""
+    return language_model.language_scores(table(spark, folder, "documents"), tokenizer_file())

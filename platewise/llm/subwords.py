@@ -60,3 +60,7 @@ class WordEncoder:
         if len(self.known) > self.most:
             self.known.clear()
         return b"".join(map(self.known.__getitem__, (text or "").encode().lower().split()))
+
+    def n_ids(self, word: bytes) -> int:
+        """Number of ids of one word in small letters."""
+        return len(self.known[word]) // int(self.dtype[-1])
