@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from platewise.functions.json import parse_whole
 from platewise.functions.text import geocode_query
 from platewise.session import allow_repeated_json_keys
 from platewise.sources.schemas import ADDRESS_KEY, COORDINATE
@@ -98,7 +99,7 @@ def apply_locations(inspections: DataFrame, locations: DataFrame,
 def _reply_fields(replies: DataFrame) -> DataFrame:
     """Add parsed reply columns: object check, status text, last result's location."""
     allow_repeated_json_keys(replies.sparkSession)
-    v = F.try_parse_json(F.col("body"))
+    v = parse_whole("body")
     status = F.try_variant_get(v, "$.status", "variant")
     last = F.try_element_at(F.try_variant_get(v, "$.results", "array<variant>"), F.lit(-1))
     lat = F.try_variant_get(last, "$.geometry.location.lat", "variant")
@@ -112,26 +113,27 @@ def _reply_fields(replies: DataFrame) -> DataFrame:
                                     & F.schema_of_variant(lng).rlike(numeric), F.lit(False)),
         # Read as an exact decimal so the rounding to 7 places is half-up on
         # the delivered digits, not on a binary double.
-        "_lat": F.try_variant_get(lat, "$", "decimal(38,15)"),
-        "_lng": F.try_variant_get(lng, "$", "decimal(38,15)"),
+        "_lat": F.try_variant_get(lat, "$", "decimal(38,15)").try_cast(COORDINATE),
+        "_lng": F.try_variant_get(lng, "$", "decimal(38,15)").try_cast(COORDINATE),
     })
 
 
 def _usable() -> Column:
     return ((F.col("http_status") == 200) & F.col("_is_object") & F.col("_status_is_text")
-            & (F.col("_status") == "OK") & F.col("_has_location"))
+            & (F.col("_status") == "OK") & F.col("_has_location")
+            & F.col("_lat").isNotNull() & F.col("_lng").isNotNull())
 
 
 def usable_replies(replies: DataFrame) -> DataFrame:
     """Replies that yield a location: HTTP 200, a JSON object, status ``OK`` and a
-    last result with numeric ``geometry.location.lat``/``lng``.
+    last result with numeric ``geometry.location.lat``/``lng`` that fit a coordinate.
 
     The location is the last result's, rounded half-up to 7 places.
     """
     return (_reply_fields(replies).where(_usable())
             .select("reply_id", "requested_at", *ADDRESS_KEY,
-                    F.col("_lat").cast(COORDINATE).alias("latitude"),
-                    F.col("_lng").cast(COORDINATE).alias("longitude")))
+                    F.col("_lat").alias("latitude"),
+                    F.col("_lng").alias("longitude")))
 
 
 def reply_outcomes(replies: DataFrame) -> DataFrame:
@@ -181,6 +183,17 @@ REPLY_SCHEMA = T.StructType(
        T.StructField("body", T.StringType())])
 
 
+def _ask(client: GeocodeClient, queries: pd.Series) -> pd.DataFrame:
+    """Replies to ``queries``. A client that raises is asked again one query at a
+    time, so one failed lookup costs one lookup."""
+    try:
+        return client(queries)
+    except Exception:
+        if len(queries) == 1:
+            return pd.DataFrame({"http_status": [None], "body": [None]})
+    return pd.concat([_ask(client, queries.iloc[i:i + 1]) for i in range(len(queries))], ignore_index=True)
+
+
 def geocode(requests: DataFrame, client: GeocodeClient, partitions: int) -> DataFrame:
     """Look up every request with ``client``, in ``partitions`` parallel tasks.
 
@@ -192,11 +205,7 @@ def geocode(requests: DataFrame, client: GeocodeClient, partitions: int) -> Data
     def lookups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             now = pd.Timestamp.now(tz="UTC").tz_localize(None)
-            try:
-                got = client(pdf["query"])
-            except Exception:
-                got = pd.DataFrame({"http_status": [None] * len(pdf),
-                                    "body": [None] * len(pdf)})
+            got = _ask(client, pdf["query"])
             out = pdf[ADDRESS_KEY].copy()
             out["requested_at"] = now
             out["http_status"] = got["http_status"].astype("Int32").values

@@ -43,9 +43,6 @@ LEVEL_STEP = 2
 # Rounding step of distances in miles: a restaurant further than the k-th
 # distance plus this step cannot tie with or beat it.
 ROUNDING_SLACK_MILES = 0.01
-# Levels are tried until every point is exact; with a growth factor of 3 the
-# cell edge passes any finite coordinate long before this bound.
-MAX_LEVELS = 64
 
 _LOG = logging.getLogger(__name__)
 
@@ -177,9 +174,7 @@ def nearest_for_points(points: DataFrame, latest: DataFrame,
         grid = materialize(_grid(located, base, levels), spark, "knn-grid")
         pending = materialize(points.where(F.col("_k") > 0)
                               .withColumn("_lvl", _start_level(levels)), spark, "knn-points")
-        for _ in range(MAX_LEVELS):
-            if pending.isEmpty():
-                break
+        while not pending.isEmpty():
             started = time.perf_counter()
             level = materialize(_pass(pending, grid, base, bbox), spark, "knn-pass")
             exact = level.where("_exact")
@@ -236,7 +231,8 @@ def closest_restaurants_batch(requests: DataFrame, latest: DataFrame,
     req = requests.select("request_id", F.col("latitude").alias("_qlat"),
                           F.col("longitude").alias("_qlon"),
                           F.col("num_scores").alias("_n"))
-    points = req.groupBy(*POINT).agg(F.max("_n").alias("_k"))
+    # No answer is longer than the list of restaurants.
+    points = req.groupBy(*POINT).agg(F.least(F.max("_n"), F.lit(latest.count())).alias("_k"))
     answers = nearest_for_points(points, latest, base_cell)
     return (req.join(answers, POINT)
             .where(F.col("rank") <= F.col("_n"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.geo import distance_miles
+from platewise.functions.json import parse_whole
 from platewise.functions.text import short_date
 from platewise.session import allow_repeated_json_keys
 from platewise.sources import schemas as S
@@ -114,7 +115,7 @@ def validate_requests(requests: DataFrame, payload: str = "payload",
     """
     keep = keep or ["request_id", "received_at"]
     allow_repeated_json_keys(requests.sparkSession)
-    v = F.try_parse_json(F.col(payload))
+    v = parse_whole(payload)
     field = {k: F.try_variant_get(v, f"$.{k}", "variant") for k in REQUEST_KEYS}
     keys = F.array_sort(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")))
     valid = F.coalesce(F.schema_of_variant(v).startswith("OBJECT")

@@ -15,6 +15,7 @@ from platewise.operators import geocoding as G
 from platewise.operators import nearest as N
 from platewise.operators import quality as Q
 from platewise.operators import staging as ST
+from platewise.operators import trends as TR
 from platewise.plans import initial_load as IL
 from platewise.plans import refresh as RF
 from platewise.plans.state import warehouse
@@ -388,3 +389,16 @@ def rejected_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = validate_score_requests(spark, data_dir)
     return (valid.where(~N.answerable(valid))
             .select("request_id", "received_at", N.rejection_reason().alias("reason")))
+
+
+# --- trends ---------------------------------------------------------------------------
+
+def restaurant_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every restaurant's inspections in date order, with the change of its score."""
+    return TR.score_history(warehouse(spark, data_dir).current_inspections())
+
+
+def violation_item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations per violation item and month, and the inspections citing it."""
+    w = warehouse(spark, data_dir)
+    return TR.item_frequency(w.table("refreshed_violations"), w.current_inspections())

@@ -209,6 +209,7 @@ def load_metrics(inspection_outcome: DataFrame, violation_outcome: DataFrame) ->
 
 
 def latest_pull(feed: DataFrame, by: str = "pulled_at") -> DataFrame:
-    """Records of the pull with the greatest ``by`` (a one-row max, then a filter)."""
-    top = feed.agg(F.max(by).alias("_top"))
-    return feed.join(F.broadcast(top), F.col(by) == F.col("_top"), "left_semi")
+    """Records of the pull with the greatest ``by`` . The
+    greatest value is read first, so the filter on it reaches the scan."""
+    top = feed.agg(F.max(by)).first()[0]
+    return feed.where(F.lit(False) if top is None else F.col(by) == F.lit(top))

@@ -76,9 +76,9 @@ class _FeedReader(DataSourceReader):
                 raise FeedError(f"{self.kind} feed for {day}: HTTP {status} at offset {offset}")
             for rec in records:
                 yield tuple(None if rec.get(f) is None else str(rec.get(f)) for f in self.fields)
-            if len(records) < self.page_size:
+            if not records:  # a server may give fewer records than asked, so a short page is not the end
                 return
-            offset += self.page_size
+            offset += len(records)
 
 
 def feed_source(fetch: Fetch, name: str = "inspection_feed_api") -> type[DataSource]:

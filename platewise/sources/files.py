@@ -42,6 +42,11 @@ def signature(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     return h.hexdigest()[:16]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created in the same run (for example a
     partly written commit that is being redone)."""
@@ -68,7 +73,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not rename {tmp.toString()} to {path}")
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:

@@ -6,6 +6,8 @@ and filter pushdown apply and a drifting source cannot change a type.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -56,7 +58,7 @@ def read_geocodes_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(S.SAVED_GEOCODES_SCHEMA)
             .option("header", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", CSV_NULL).csv(path))
+            .option("nullValue", CSV_NULL).option("multiLine", True).csv(path))
 
 
 def write_geocodes_csv(df: DataFrame, path: str) -> None:
@@ -100,8 +102,15 @@ def try_read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
-# Scratch folders written by :func:`materialize` in this process, oldest first.
-_SCRATCH: list[str] = []
+class _Scratch(threading.local):
+    """Scratch folders written by :func:`materialize` in this thread, oldest
+    first, so that jobs in parallel threads leave each other's alone."""
+
+    def __init__(self):
+        self.paths: list[str] = []
+
+
+_SCRATCH = _Scratch()
 
 
 def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
@@ -116,21 +125,21 @@ def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     from platewise.session import work_dir
     path = f"{work_dir(spark)}/platewise/scratch/{label}-{uuid.uuid4().hex}"
     write_table(df, path)
-    _SCRATCH.append(path)
+    _SCRATCH.paths.append(path)
     return spark.read.parquet(path)
 
 
 def scratch_mark() -> int:
     """Position in the scratch record; pass it to :func:`drop_scratch` later."""
-    return len(_SCRATCH)
+    return len(_SCRATCH.paths)
 
 
 def drop_scratch(spark: SparkSession, mark: int) -> None:
-    """Remove the scratch folders this process made since ``mark``."""
+    """Remove the scratch folders this thread made since ``mark``."""
     from platewise.sources import files
-    for path in _SCRATCH[mark:]:
+    for path in _SCRATCH.paths[mark:]:
         files.delete_own(spark, path)
-    del _SCRATCH[mark:]
+    del _SCRATCH.paths[mark:]
 
 
 def _bucketed_name(path: str) -> str:

@@ -68,8 +68,10 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from platewise.plans.state import warehouse
     w = warehouse(spark, data_dir)
     out = f"{w.root}/scoring_stream"
-    serve_stream(spark, w.data_dir, w.latest(), out, f"{out}/_checkpoint",
-                 file_glob="score_requests.parquet")
+    table = TB.landed_path(w.data_dir, "score_requests")
+    # The table is one file, or a folder of part files.
+    folder, names = (table, "*.parquet") if files.is_folder(spark, table) else (w.data_dir, "score_requests.parquet")
+    serve_stream(spark, folder, w.latest(), out, f"{out}/_checkpoint", file_glob=names)
     return read_answers(spark, out)
 
 
