@@ -161,7 +161,9 @@ def near_links(distinct: DataFrame, distance: int, stores: Stores, most: int = 4
     rows = keyed(distinct, F.array(*[F.lit(s) for s, _ in masked]))
     found = None
     while True:
-        large = stores.keep(rows.groupBy("mask", "part").agg(F.count("*").alias("size")).where(F.col("size") > most))
+        large = stores.keep(rows.groupBy("mask", "part").agg(F.count("*").alias("size"))
+                            # Twelve free bits leave 4,096 fingerprints at most.
+                            .where((F.col("size") > most) & (F.bit_count("mask") < 52)))
         masks = {r.mask for r in large.select("mask").distinct().collect()}  # a few block choices, not rows
         fitting = rows.join(large, ["mask", "part"], "left_anti") if masks else rows
         links = (fitting.repartition("mask", "part").sortWithinPartitions("mask", "part")
