@@ -85,10 +85,14 @@ class RefreshRunner:
         A job that refreshes only inspections needs only that table.
         """
         for table, df in ((INSPECTIONS, initial_inspections), (VIOLATIONS, initial_violations)):
-            if df is not None and not files.is_complete(self.spark, self._base(table)):
+            if df is not None and not self.started(table):
                 TB.write_bucketed(df.select(*_TABLE[table][2]), self._base(table),
                                   _TABLE[table][0], self.buckets)
 
+    def started(self, table: str) -> bool:
+        """Whether the starting table is stored already."""
+        return files.is_complete(self.spark, self._base(table))
+
     # -- commit log ---------------------------------------------------------------
 
     def _log_file(self, table: str, pull_id: int) -> str:
@@ -351,12 +355,14 @@ def run_order(inspection_feed: DataFrame, violation_feed: DataFrame | None) -> l
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections table of a pull-by-pull refresh that resumes where it stopped.
 
-    The runner's folder is kept per input digest; calling this again after a
-    stop continues at the first uncommitted pull and never reapplies one.
+    The runner's folder belongs to the data folder and outlives new data and new
+    releases of this package; calling this again after a stop, or after a pull
+    has landed, continues at the first uncommitted pull and never reapplies one.
     """
     from platewise.plans.state import warehouse
     w = warehouse(spark, data_dir)
-    runner = RefreshRunner(spark, f"{w.root}/refresh_runner")
-    runner.start(w.table("initial_inspections"))
+    runner = RefreshRunner(spark, f"{w.progress}/refresh_runner")
+    if not runner.started(INSPECTIONS):
+        runner.start(w.table("initial_inspections"))
     runner.run(w.landed("inspection_feed"))
     return runner.table(INSPECTIONS)

@@ -12,6 +12,7 @@ lineage between stages.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,9 @@ class Warehouse:
             spark, [TB.landed_path(self.data_dir, n) for n in LANDED],
             salt=f"{LAYOUT_VERSION}|{code_version()}|{initial_run_ts.isoformat()}")
         self.root = f"{work_dir(spark)}/platewise/{digest}"
+        # What jobs have done so far (commit logs, stream checkpoints, answers). Unlike the
+        # stored tables it can't be computed again, so it doesn't move with inputs or code.
+        self.progress = f"{work_dir(spark)}/platewise/progress/{files.name_digest(self.data_dir)}"
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "initial_inspections": self._initial_inspections,
@@ -183,6 +187,7 @@ def backfill_geocodes(inspections: DataFrame, replies: DataFrame) -> DataFrame:
                              only_missing=True)
 
 
+@functools.cache
 def code_version() -> str:
     """Digest of this package's source, so stored tables follow code changes."""
     import hashlib
@@ -199,8 +204,6 @@ _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The :class:`Warehouse` of ``data_dir`` for this session (one per folder)."""
-    key = (id(spark), data_dir.rstrip("/"))
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse(spark, data_dir)
-    return _WAREHOUSES[key]
+    """The :class:`Warehouse` of ``data_dir`` as its files stand now."""
+    current = Warehouse(spark, data_dir)
+    return _WAREHOUSES.setdefault((id(spark), current.root), current)

@@ -42,6 +42,11 @@ def signature(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     return h.hexdigest()[:16]
 
 
+def name_digest(path: str) -> str:
+    """Short digest of a path's name alone, whatever lies there."""
+    return hashlib.sha256(path.encode()).hexdigest()[:16]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

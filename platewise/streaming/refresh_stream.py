@@ -1,10 +1,9 @@
-"""The refresh run as Structured Streaming jobs over announced pulls.
+"""The refresh run as Structured Streaming jobs over landed pulls.
 
-When a pull has landed, the landing step writes one small manifest file
-naming it (:func:`announce_pulls`). The streams read the manifest folder with
-``maxFilesPerTrigger = 1``, so every micro-batch names exactly one whole
-pull; ``foreachBatch`` then reads that pull's records from the landed feed
-with a pushed-down ``pull_id`` filter and hands it to the pull-by-pull
+:func:`land_pulls` copies each new pull of a feed into a folder of its own and
+then writes one small manifest naming it. The streams read the manifests with
+``maxFilesPerTrigger = 1``, so every micro-batch names exactly one whole pull;
+``foreachBatch`` reads that pull's folder alone and hands it to the pull-by-pull
 :class:`~platewise.plans.runner.RefreshRunner`. Records never travel through
 the stream state, and a pull is never split across batches or merged with
 another one -- a split violations pull would undercount and two merged pulls
@@ -12,7 +11,8 @@ would double-count, since counts replace stored counts.
 
 Exactly once: the stream checkpoint records which manifests were handled,
 and the runner's commit log makes a re-delivered batch a no-op, so a restart
-neither repeats nor skips a pull.
+neither repeats nor skips a pull. Both lie in a folder that belongs to the data
+folder, so they outlive newly landed data and new releases of this package.
 """
 
 from __future__ import annotations
@@ -21,32 +21,42 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.plans import runner as RN
 from platewise.sources import files
+from platewise.sources import schemas as S
 
 MANIFEST_SCHEMA = "pull_id long, pulled_at string"
 
 
-def announce_pulls(spark: SparkSession, feed: DataFrame, folder: str) -> int:
-    """Write one manifest file per landed pull not yet announced, in run order.
+def land_pulls(spark: SparkSession, feed: DataFrame, landing: str) -> int:
+    """Copy every pull of ``feed`` not yet announced under ``landing`` and announce it.
 
-    Files are written one after another, so their modification times follow
-    the run order the file stream source reads them in. Returns the number of
-    new manifests.
+    Records go to ``records/pull_id=<id>``, large pulls in several files. The
+    manifests follow once all records are written, one after another in run
+    order, the order in which the file stream source reads them. A stop in
+    between leaves pulls unannounced; they are written anew. Returns the number
+    of new pulls.
     """
-    known = {p.rsplit("/", 1)[-1] for p in files.list_files(spark, folder)}
-    pulls = (feed.groupBy("pull_id").agg(F.min("pulled_at").alias("pulled_at"))
+    known = {p.rsplit("/", 1)[-1] for p in files.list_files(spark, f"{landing}/manifests")}
+    pulls = (feed.where("pull_id IS NOT NULL").groupBy("pull_id").agg(F.min("pulled_at").alias("pulled_at"))
              .orderBy("pulled_at", "pull_id").collect())
-    written = 0
-    for r in pulls:
-        name = f"pull-{r.pull_id}.json"
-        if name in known:
-            continue
-        files.write_text(spark, f"{folder}/{name}",
+    new = [r for r in pulls if f"pull-{r.pull_id}.json" not in known]
+    if new:
+        (feed.where(F.col("pull_id").isin([r.pull_id for r in new])).hint("rebalance", "pull_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pull_id").parquet(f"{landing}/records"))
+    for r in new:
+        files.write_text(spark, f"{landing}/manifests/pull-{r.pull_id}.json",
                          json.dumps({"pull_id": r.pull_id, "pulled_at": str(r.pulled_at)}) + "\n")
-        written += 1
-    return written
+    return len(new)
+
+
+def read_pull(spark: SparkSession, landing: str, pull_id: int, schema: StructType) -> DataFrame:
+    """The records of one landed pull."""
+    return (spark.read.schema(schema).parquet(f"{landing}/records/pull_id={pull_id}")
+            .withColumn("pull_id", F.lit(pull_id).cast("bigint")))
 
 
 def _announced(batch: DataFrame) -> list[int]:
@@ -65,68 +75,55 @@ def _run_stream(spark: SparkSession, manifests: str, checkpoint: str, handle) ->
         raise query.exception()
 
 
-def stream_inspection_pulls(spark: SparkSession, runner: RN.RefreshRunner,
-                            inspection_feed: DataFrame, manifests: str,
+def stream_inspection_pulls(spark: SparkSession, runner: RN.RefreshRunner, landing: str,
                             checkpoint: str) -> None:
-    """Apply every announced inspections pull, one micro-batch per pull."""
+    """Apply every landed inspections pull, one micro-batch per pull."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = runner.committed(RN.INSPECTIONS)
         for pull_id in _announced(batch):
-            if pull_id not in done:
-                runner.apply_inspections(
-                    inspection_feed.where(F.col("pull_id") == pull_id), pull_id, stage=False)
-    _run_stream(spark, manifests, checkpoint, handle)
+            if pull_id not in runner.committed(RN.INSPECTIONS):
+                runner.apply_inspections(read_pull(spark, landing, pull_id, S.INSPECTION_FEED_SCHEMA),
+                                         pull_id, stage=False)
+    _run_stream(spark, f"{landing}/manifests", checkpoint, handle)
 
 
-def stream_violation_pulls(spark: SparkSession, runner: RN.RefreshRunner,
-                           inspection_feed: DataFrame, violation_feed: DataFrame,
-                           manifests: str, checkpoint: str) -> None:
-    """Apply every announced violations pull after its run's inspections outcome.
+def stream_violation_pulls(spark: SparkSession, runner: RN.RefreshRunner, landing: str,
+                           checkpoint: str, inspection_outcomes: DataFrame) -> None:
+    """Apply every landed violations pull, one micro-batch per pull.
 
-    When the run's inspections pull has not been committed yet, it is applied
-    first (the runner makes that idempotent), so the violations load always
-    sees its run's inspections outcome.
+    ``inspection_outcomes(pull_id, status)`` has one row per inspections pull; a
+    violations pull is skipped when the inspections of its run failed.
     """
+    statuses = {r.pull_id: r.status for r in inspection_outcomes.select("pull_id", "status").collect()}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done_v = runner.committed(RN.VIOLATIONS)
         for pull_id in _announced(batch):
-            if pull_id in done_v:
-                continue
-            status = runner.committed(RN.INSPECTIONS).get(pull_id)
-            if status is None:
-                pull = inspection_feed.where(F.col("pull_id") == pull_id)
-                status = runner.apply_inspections(pull, pull_id, stage=False)
-            runner.apply_violations(violation_feed.where(F.col("pull_id") == pull_id),
-                                    pull_id, status, stage=False)
-    _run_stream(spark, manifests, checkpoint, handle)
-
-
-def _stream_runner(spark: SparkSession, data_dir: str, with_violations: bool):
-    from platewise.plans.state import warehouse
-    w = warehouse(spark, data_dir)
-    runner = RN.RefreshRunner(spark, f"{w.root}/stream_runner")
-    runner.start(w.table("initial_inspections"),
-                 w.table("initial_violations") if with_violations else None)
-    return w, runner
+            if pull_id not in runner.committed(RN.VIOLATIONS):
+                runner.apply_violations(read_pull(spark, landing, pull_id, S.VIOLATION_FEED_SCHEMA),
+                                        pull_id, statuses.get(pull_id), stage=False)
+    _run_stream(spark, f"{landing}/manifests", checkpoint, handle)
 
 
 def refresh_inspections_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections table after streaming every landed pull, one per batch."""
-    w, runner = _stream_runner(spark, data_dir, with_violations=False)
-    feed = w.landed("inspection_feed")
-    manifests = f"{w.root}/landing/inspection_pulls"
-    announce_pulls(spark, feed, manifests)
-    stream_inspection_pulls(spark, runner, feed, manifests,
-                            f"{w.root}/stream_checkpoints/inspections")
+    from platewise.plans.state import warehouse
+    w = warehouse(spark, data_dir)
+    root = f"{w.progress}/inspections_stream"
+    runner = RN.RefreshRunner(spark, f"{root}/runner")
+    if not runner.started(RN.INSPECTIONS):
+        runner.start(w.table("initial_inspections"))
+    land_pulls(spark, w.landed("inspection_feed"), f"{root}/landing")
+    stream_inspection_pulls(spark, runner, f"{root}/landing", f"{root}/checkpoint")
     return runner.table(RN.INSPECTIONS)
 
 
 def refresh_violations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations table after streaming every landed pull, one per batch."""
-    w, runner = _stream_runner(spark, data_dir, with_violations=True)
-    ifeed, vfeed = w.landed("inspection_feed"), w.landed("violation_feed")
-    manifests = f"{w.root}/landing/violation_pulls"
-    announce_pulls(spark, vfeed, manifests)
-    stream_violation_pulls(spark, runner, ifeed, vfeed, manifests,
-                           f"{w.root}/stream_checkpoints/violations")
+    from platewise.plans.state import warehouse
+    w = warehouse(spark, data_dir)
+    root = f"{w.progress}/violations_stream"
+    runner = RN.RefreshRunner(spark, f"{root}/runner")
+    if not runner.started(RN.VIOLATIONS):
+        runner.start(None, w.table("initial_violations"))
+    land_pulls(spark, w.landed("violation_feed"), f"{root}/landing")
+    stream_violation_pulls(spark, runner, f"{root}/landing", f"{root}/checkpoint", w.table("inspection_outcomes"))
     return runner.table(RN.VIOLATIONS)

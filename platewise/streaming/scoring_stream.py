@@ -3,8 +3,9 @@
 Each micro-batch of requests is validated and answered against the stored
 latest-inspection table with the grid k-nearest join; the answers and the
 ids of rejected requests are written under the batch id. Rewriting a batch
-folder is idempotent, and the stream checkpoint records handled input files,
-so after a restart every request is answered exactly once.
+folder is idempotent, the stream checkpoint records handled input files, and a
+request that an earlier batch handled is left out when its file is delivered
+again with more requests, so every request is answered exactly once.
 """
 
 from __future__ import annotations
@@ -18,9 +19,19 @@ from platewise.sources import schemas as S
 from platewise.sources import tables as TB
 
 
+def _handled(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """Ids of the requests that other batches answered or rejected."""
+    paths = [p for kind in ("answers", "rejected") for p in files.list_dirs(spark, f"{out}/{kind}")
+             if files.is_complete(spark, p) and not p.endswith(f"/batch_id={batch_id}")]
+    return spark.read.schema("request_id long").parquet(*paths).distinct() if paths else None
+
+
 def answer_batch(batch: DataFrame, latest: DataFrame, out: str, batch_id: int) -> None:
     """Validate and answer one batch; write answers and rejected ids under ``batch_id``."""
     mark = TB.scratch_mark()
+    handled = _handled(latest.sparkSession, out, batch_id)
+    if handled is not None:
+        batch = batch.join(handled, "request_id", "left_anti")
     valid = N.validate_requests(batch).cache()
     usable = valid.where(N.answerable(valid))
     answers = N.score_answer(K.closest_restaurants_batch(usable, latest),
@@ -67,7 +78,7 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed request answered once by the streaming scoring service."""
     from platewise.plans.state import warehouse
     w = warehouse(spark, data_dir)
-    out = f"{w.root}/scoring_stream"
+    out = f"{w.progress}/scoring_stream"
     table = TB.landed_path(w.data_dir, "score_requests")
     # The table is one file, or a folder of part files.
     folder, names = (table, "*.parquet") if files.is_folder(spark, table) else (w.data_dir, "score_requests.parquet")

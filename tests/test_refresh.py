@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from platewise.plans import refresh as RF
 from platewise.plans import runner as RN
 from platewise.plans.initial_load import initial_inspections, initial_violations
+from platewise.plans.state import LANDED, warehouse
 from platewise.sources import files
 from platewise.sources import schemas as S
 from platewise.streaming import refresh_stream as RS
+from platewise.streaming import scoring_stream as SS
+from tests.conftest import data_dir
 
 RUN0 = dt.datetime(2024, 1, 1)
 
@@ -127,19 +130,43 @@ def test_streams_apply_one_pull_per_batch(spark, scratch):
     expected_v, _ = RF.replay_violations(init_v, vfeed, outcomes)
     runner = RN.RefreshRunner(spark, f"{scratch}/runner")
     runner.start(init_i, init_v)
-    assert RS.announce_pulls(spark, ifeed, f"{scratch}/ipulls") == 4
-    assert RS.announce_pulls(spark, ifeed, f"{scratch}/ipulls") == 0
-    RS.stream_inspection_pulls(spark, runner, ifeed, f"{scratch}/ipulls", f"{scratch}/ick")
-    RS.announce_pulls(spark, vfeed, f"{scratch}/vpulls")
-    RS.stream_violation_pulls(spark, runner, ifeed, vfeed, f"{scratch}/vpulls", f"{scratch}/vck")
+    assert RS.land_pulls(spark, ifeed, f"{scratch}/i") == 4
+    assert RS.land_pulls(spark, ifeed, f"{scratch}/i") == 0
+    RS.stream_inspection_pulls(spark, runner, f"{scratch}/i", f"{scratch}/ick")
+    RS.land_pulls(spark, vfeed, f"{scratch}/v")
+    RS.stream_violation_pulls(spark, runner, f"{scratch}/v", f"{scratch}/vck", outcomes)
     assert sorted(runner.table(RN.INSPECTIONS).collect()) == sorted(expected_i.collect())
     assert sorted(runner.table(RN.VIOLATIONS).collect()) == sorted(expected_v.collect())
     # A restart with the same checkpoint finds nothing new and changes nothing.
-    RS.stream_inspection_pulls(spark, runner, ifeed, f"{scratch}/ipulls", f"{scratch}/ick")
+    RS.stream_inspection_pulls(spark, runner, f"{scratch}/i", f"{scratch}/ick")
     assert sorted(runner.table(RN.INSPECTIONS).collect()) == sorted(expected_i.collect())
     assert len(files.list_files(spark, f"{scratch}/ick/commits")) == 4   # one batch per pull
 
 
+def test_a_new_pull_and_a_new_request_are_all_that_a_later_run_handles(spark, scratch):
+    source, data = data_dir("sf0.001"), f"{scratch}/data"
+    for name in LANDED:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    feed = spark.read.parquet(f"{source}/inspection_feed.parquet")
+    requests = spark.read.parquet(f"{source}/score_requests.parquet")
+    *first, last = sorted(r.pull_id for r in feed.select("pull_id").distinct().collect())[:4]
+    newest = requests.agg(F.max("request_id")).first()[0]
+    feed.where(F.col("pull_id").isin(first)).write.mode("overwrite").parquet(f"{data}/inspection_feed.parquet")
+    requests.where(F.col("request_id") < newest).write.mode("overwrite").parquet(f"{data}/score_requests.parquet")
+    RN.refresh_resume_after_stop(spark, data)
+    before = SS.score_requests_stream(spark, data).count()
+    progress = warehouse(spark, data).progress
+    logs = set(files.list_files(spark, f"{progress}/refresh_runner/log/inspections"))
+    feed.where(F.col("pull_id") == last).write.mode("append").parquet(f"{data}/inspection_feed.parquet")
+    requests.write.mode("overwrite").parquet(f"{data}/score_requests.parquet")
+    RN.refresh_resume_after_stop(spark, data)
+    added = set(files.list_files(spark, f"{progress}/refresh_runner/log/inspections")) - logs
+    assert [p.rsplit("/", 1)[-1] for p in added] == [f"pull-{last}.json"]
+    answers = SS.score_requests_stream(spark, data)
+    assert answers.groupBy("request_id", "rank").count().where("count > 1").isEmpty()
+    assert answers.where(F.col("request_id") < newest).count() == before
+
+
 def test_latest_pull_stage(spark):
     ifeed, _ = _feeds(spark)
     staged = RF.latest_pull(ifeed).where(F.col("pull_id") == P4[0])
