@@ -152,12 +152,13 @@ def write_bucketed(df: DataFrame, path: str, key: list[str], buckets: int) -> No
 
     Joins and aggregations on ``key`` then read the table already
     partitioned, so only the other side is shuffled. The table is registered
-    in the session catalog under a name derived from the path.
+    in the session catalog under a name derived from the path. Rows are dealt by
+    bucket first, so each bucket is one file.
     """
     spark = df.sparkSession
     name = _bucketed_name(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (df.write.mode("overwrite").bucketBy(buckets, *key).sortBy(*key)
+    (df.repartition(buckets, *key).write.mode("overwrite").bucketBy(buckets, *key).sortBy(*key)
        .option("path", path).format("parquet").saveAsTable(name))
 
 
