@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import functools
 import os
-
-import numpy as np
+import re
+import struct
 
 # Words one worker remembers; about 200 MB at most.
 REMEMBERED = 1_000_000
 
+# Marks that may follow a word, and letters that no tokenizer step changes.
+MARKS = b".,;:!?#$%&*"
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
+
+# Byte-level tokenizers write each byte as a visible character: itself if
+# Latin-1 prints it, else the next free one from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
 
-MARKS = b".,;:!?"
+def _as_characters(word: bytes) -> str:
+    return word.decode() if word.isascii() else word.decode("latin-1").translate(BYTE_CHARACTERS)
 
 
 class _Known(dict):
@@ -41,19 +52,24 @@ class WordEncoder:
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
         self.most = most
         self.known = _Known(self._encode)
-        # Does the tokenizer hand a word of ASCII letters to its model as it stands, and a mark
+        # Does the tokenizer hand a word of plain letters to its model byte by byte, and the marks
         # after it apart? Then only the letters need the model.
         first, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = "".join(c for c in map(chr, range(256)) if LETTERS.match(c))
         self.direct = bool(first and cut) and all(
-            [piece for piece, _ in cut.pre_tokenize_str(first.normalize_str(f"Probe{chr(mark)}"))]
-            == ["probe", chr(mark)] for mark in MARKS)
+            [piece for piece, _ in cut.pre_tokenize_str(first.normalize_str(letters + marks))]
+            == [_as_characters(letters.encode()), marks] for marks in [*map(chr, MARKS), MARKS.decode()])
 
     def _encode(self, word: bytes) -> bytes:
-        if self.direct and word.isalpha() and word.isascii():
-            return np.array([t.id for t in self.model.tokenize(word.decode())], self.dtype).tobytes()
-        if self.direct and word[-1] in MARKS and word[:-1].isalpha() and word.isascii():
-            return self.known[word[:-1]] + self.known[word[-1:]]
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
+        stem = word.rstrip(MARKS)
+        if self.direct and LETTERS.fullmatch(stem.decode()):
+            if len(stem) < len(word):
+                return self.known[stem] + self.known[word[len(stem):]]
+            return self._packed([t.id for t in self.model.tokenize(_as_characters(word))])
+        return self._packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned integers of type ``dtype``."""
@@ -64,3 +80,9 @@ class WordEncoder:
     def n_ids(self, word: bytes) -> int:
         """Number of ids of one word in small letters."""
         return len(self.known[word]) // int(self.dtype[-1])
+
+
+@functools.lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process: a worker's later tasks find the words of its earlier ones."""
+    return WordEncoder(tokenizer_json)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.stores import Stores
-from platewise.llm.subwords import WordEncoder
+from platewise.llm.subwords import shared_encoder
 
 SCALE = 20                       # frequencies sum to 2**SCALE
 FLOOR = np.uint64(2**31)         # states stay in [2**31, 2**63)
@@ -126,7 +126,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     tokenizer = spark.sparkContext.broadcast(tokenizer_json)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             ids = pa.array([encoder.encode(t.as_py()) + end for t in batch.column(1)], pa.binary())
