@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +18,13 @@ def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
 
     The haversine term is clamped at 1 with ``when`` rather than ``least``,
     because ``least(1, NULL)`` is 1 and would give NULL points a distance.
+    The first point may have any degrees: whole turns are taken off, which is
+    exact, so that a huge value doesn't swallow the difference.
     """
-    p1 = F.radians(lat1.cast("double"))
+    p1 = F.radians(lat1.cast("double") % 360)
     p2 = F.radians(lat2.cast("double"))
     dphi = p2 - p1
-    dlam = F.radians(lon2.cast("double") - lon1.cast("double"))
+    dlam = F.radians(lon2.cast("double") - lon1.cast("double") % 360)
     h = (F.pow(F.sin(dphi / 2), 2)
          + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlam / 2), 2))
     h = F.when(h > 1, F.lit(1.0)).otherwise(h)
@@ -35,8 +35,3 @@ def distance_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
     """Miles rounded half-up to 2 places, as ``decimal(10,2)``."""
     meters = great_circle_m(lat1, lon1, lat2, lon2)
     return (meters * F.lit(METERS_TO_MILES)).cast(DISTANCE)
-
-
-def miles_to_degrees_lat(miles: float) -> float:
-    """Latitude span, in degrees, of a north-south arc of ``miles``."""
-    return math.degrees(miles / EARTH_RADIUS_MILES)

@@ -1,30 +1,24 @@
 """Exact k-nearest restaurants for a whole table of query points.
 
 Pairing every request with every restaurant costs requests x restaurants.
-Instead restaurants are bucketed into square grid cells and each point is
-equi-joined with the restaurants of the 3 x 3 cells around its own. The
-answer of a point is exact once
-
-* it has at least ``k`` candidates and its k-th rounded distance plus 0.01
-  mile (the rounding step, so no outside restaurant can tie) is within the
-  distance from the point to the edge of the searched square, or
-* the searched square holds every located restaurant.
-
-Points not yet exact move to the next level, whose cells are twice as
-large, so each level only handles the points that need it and the number of
-levels is logarithmic in the extent of the data. Identical points are
-answered once with the largest ``k`` asked there, so a point requested by a
-tenth of all requests costs one answer, not a hot join key.
-
-Restaurants without coordinates sort after all located ones, by permit
-number; a point asking for more than the located count gets them next.
+Instead places are points of the unit sphere in space, where no date line, pole
+or out-of-range coordinate needs care, and restaurants lie in a tree of cubic
+cells. All points descend the tree together, one join per level. At each level
+a point knows the number of restaurants of its cells and how near and how far
+each can be. The nearest cells that hold ``k`` restaurants bound the k-th
+distance, and only cells within that bound are opened. So a point far from all
+restaurants opens few cells too. The restaurants of the cells left at the end
+are ranked by their distance.
+
+Identical points are answered once, with the largest ``k`` asked there.
+Restaurants without coordinates sort after all located ones, by permit number;
+a point asking for more than the located count gets them next.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-import time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,20 +27,19 @@ from platewise.functions.geo import EARTH_RADIUS_MILES, distance_miles
 from platewise.operators.nearest import answer_order
 from platewise.sources.tables import materialize
 
-# Smallest cell edge in degrees (about 40 feet), and the growth factor of the
-# cell edge from one level to the next. The base edge adapts to the data.
-MIN_CELL_DEGREES = 0.0001
-LEVEL_GROWTH = 2
-# Levels a point climbs after a pass that left it inexact: its square then
-# covers sixteen times the area, so few points need a third pass.
-LEVEL_STEP = 2
-# Rounding step of distances in miles: a restaurant further than the k-th
-# distance plus this step cannot tie with or beat it.
-ROUNDING_SLACK_MILES = 0.01
-
-_LOG = logging.getLogger(__name__)
+# Smallest cell edge in sphere radii (about 20 feet). The edge adapts to the data.
+MIN_EDGE = 1e-6
+# A cell of the next level is 2**LEVEL_BITS times as wide.
+LEVEL_BITS = 2
+# Twice the rounding step of distances, in sphere radii: a restaurant further
+# than the k-th distance plus this can't tie with or beat it.
+SLACK = 0.02 / EARTH_RADIUS_MILES
+# Levels below the top whose cells are broadcast. The top has 8 cells at most and
+# a cell has 64 parts at most, so that is 32,768 cells.
+BROADCAST_LEVELS = 2
 
 POINT = ["_qlat", "_qlon"]
+AXES = ["x", "y", "z"]
 ANSWER_COLUMNS = ["restaurant", "address", "city", "state", "zipcode",
                   "inspection_date", "score", "latitude", "longitude", "distance"]
 
@@ -62,89 +55,71 @@ def _restaurants(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     return located, unlocated
 
 
-def _covered_radius_miles(cell: Column) -> Column:
-    """Distance from the point to the edge of its 3 x 3 cell square, in miles.
-
-    North-south it is the latitude gap; east-west it is the distance to the
-    bounding meridian, ``asin(cos(lat) * sin(dlon))`` on the sphere. Zero
-    where that bound does not hold (half-widths of 90 degrees or more).
-    """
-    lat, lon = F.col("_qlat"), F.col("_qlon")
-    cx, cy = F.floor(lat / cell), F.floor(lon / cell)
-    dlat = F.least(lat - (cx - 1) * cell, (cx + 2) * cell - lat)
-    dlon = F.least(lon - (cy - 1) * cell, (cy + 2) * cell - lon)
-    r_lat = F.radians(dlat) * EARTH_RADIUS_MILES
-    r_lon = F.asin(F.cos(F.radians(lat)) * F.sin(F.radians(dlon))) * EARTH_RADIUS_MILES
-    ok = (dlat < 90) & (dlon < 90) & (F.abs(lat) < 90)
-    return F.when(ok, F.least(r_lat, r_lon)).otherwise(F.lit(0.0))
-
-
-def _square_covers(cell: Column, bbox: tuple[float, float, float, float]) -> Column:
-    lat, lon = F.col("_qlat"), F.col("_qlon")
-    cx, cy = F.floor(lat / cell), F.floor(lon / cell)
-    min_lat, max_lat, min_lon, max_lon = bbox
-    return (((cx - 1) * cell <= min_lat) & ((cx + 2) * cell > max_lat)
-            & ((cy - 1) * cell <= min_lon) & ((cy + 2) * cell > max_lon))
-
-
-def _cell(base: float) -> Column:
-    return F.lit(base) * F.pow(F.lit(float(LEVEL_GROWTH)), F.col("_lvl"))
-
-
-def _grid(located: DataFrame, base: float, levels: int) -> DataFrame:
-    """Every located restaurant's cell at every level: (_lvl, _cx, _cy, permit, coordinates).
-
-    Restaurants are few next to inspections, and the copy per level lets
-    points of any level be answered by one equi-join.
-    """
-    return (located.select("permit_number", "_rlat", "_rlon")
-            .withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-            .withColumns({"_cx": F.floor(F.col("_rlat") / _cell(base)),
-                          "_cy": F.floor(F.col("_rlon") / _cell(base))}))
-
-
-def _pass(points: DataFrame, grid: DataFrame, base: float,
-          bbox: tuple[float, float, float, float]) -> DataFrame:
-    """Ranked candidates of ``points`` (each at its own ``_lvl``), with ``_exact``.
-
-    Only the permit number and coordinates travel through the join and the
-    ranking; the answer columns are joined back for the final rows.
-    """
-    cell = _cell(base)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probes = (points.withColumn("_o", F.explode(offsets))
-              .select(*POINT, "_k", "_lvl",
-                      (F.floor(F.col("_qlat") / cell) + F.col("_o.dx")).alias("_cx"),
-                      (F.floor(F.col("_qlon") / cell) + F.col("_o.dy")).alias("_cy")))
-    pairs = (probes.join(grid, ["_lvl", "_cx", "_cy"])
-             .withColumn("distance", distance_miles(F.col("_qlat"), F.col("_qlon"),
-                                                    F.col("_rlat"), F.col("_rlon"))))
+def _on_sphere(lat: str, lon: str) -> dict[str, Column]:
+    phi, lam = F.radians(F.col(lat) % 360), F.radians(F.col(lon) % 360)
+    return {"_x": F.cos(phi) * F.cos(lam), "_y": F.cos(phi) * F.sin(lam), "_z": F.sin(phi)}
+
+
+def _cell(level: int) -> list[Column]:
+    return [F.shiftright(f"_c{a}", LEVEL_BITS * level).alias(f"_c{a}") for a in AXES]
+
+
+def _cells(grid: DataFrame, level: int) -> DataFrame:
+    """Cells of a level: the cell above (``_p*``), restaurants, and the box around them."""
+    box = [f(f"_{a}").alias(f"_{name}{a}") for a in AXES for f, name in ((F.min, "lo"), (F.max, "hi"))]
+    return (grid.groupBy(*_cell(level)).agg(F.count(F.lit(1)).alias("_n"), *box)
+            .withColumns({f"_p{a}": F.shiftright(f"_c{a}", LEVEL_BITS) for a in AXES}))
+
+
+def _open_cells(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The parts of each point's cells that may hold one of its ``_k`` nearest restaurants."""
+    def length(parts: list[Column]) -> Column:
+        return F.sqrt(reduce(Column.__add__, [p * p for p in parts]))
+
+    above = [F.col(f"_c{a}").alias(f"_p{a}") for a in AXES]
+    parts = pairs.select(*POINT, "_k", "_x", "_y", "_z", *above).join(cells, [f"_p{a}" for a in AXES])
+    parts = parts.withColumns({
+        "_near": length([F.greatest(F.col(f"_lo{a}") - F.col(f"_{a}"), F.col(f"_{a}") - F.col(f"_hi{a}"), F.lit(0.0))
+                         for a in AXES]),
+        "_far": length([F.greatest(F.abs(F.col(f"_{a}") - F.col(f"_lo{a}")), F.abs(F.col(f"_{a}") - F.col(f"_hi{a}")))
+                        for a in AXES])})
+    point = Window.partitionBy(*POINT)
+    within = F.sum("_n").over(point.orderBy("_far"))
+    bound = F.min(F.when(F.col("_within") >= F.col("_k"), F.col("_far"))).over(point)
+    return (parts.withColumn("_within", within).withColumn("_bound", bound)
+            .where(F.col("_bound").isNull() | (F.col("_near") <= F.col("_bound") + SLACK))
+            .select(*POINT, "_k", "_x", "_y", "_z", *[f"_c{a}" for a in AXES]))
+
+
+def _edge(extents: list[float], n_located: int) -> float:
+    """Cell edge at which a cell holds about two restaurants, at their average density."""
+    long, wide = sorted(extents)[:0:-1]
+    return max(MIN_EDGE, math.sqrt(2 * long * wide / n_located))
+
+
+def _ranked(points: DataFrame, located: DataFrame, n_located: int, base_cell: float | None) -> DataFrame:
+    """``_qlat, _qlon, rank, permit_number, distance`` of each point's nearest located restaurants."""
+    placed = located.select("permit_number", "_rlat", "_rlon").withColumns(_on_sphere("_rlat", "_rlon"))
+    ends = placed.agg(*[f(f"_{a}") for a in AXES for f in (F.min, F.max)]).first()
+    extents = [ends[i + 1] - ends[i] for i in (0, 2, 4)]
+    edge = math.radians(base_cell) if base_cell else _edge(extents, n_located)
+    grid = materialize(placed.withColumns({f"_c{a}": F.floor((F.col(f"_{a}") + 1) / edge) for a in AXES}),
+                       points.sparkSession, "restaurant-cells")
+    # At the top level the restaurants span two cells along each axis at most.
+    top = max(0, math.ceil(math.log(max(max(extents) / edge, 1), 2**LEVEL_BITS)))
+    first = F.array(*[F.struct(*[F.lit(c[f"_c{a}"]).alias(f"_c{a}") for a in AXES])
+                      for c in grid.select(*_cell(top)).distinct().collect()])
+    pairs = (points.where(F.col("_k") > 0).withColumns(_on_sphere("_qlat", "_qlon"))
+             .select(*POINT, "_k", "_x", "_y", "_z", F.inline(first)))
+    for level in range(top - 1, -1, -1):
+        cells = _cells(grid, level)
+        pairs = _open_cells(pairs, F.broadcast(cells) if top - level <= BROADCAST_LEVELS else cells)
+    distance = distance_miles(F.col("_qlat"), F.col("_qlon"), F.col("_rlat"), F.col("_rlon"))
     rank = F.row_number().over(Window.partitionBy(*POINT).orderBy(*answer_order()))
-    top = pairs.withColumn("rank", rank).where(F.col("rank") <= F.col("_k"))
-    per_point = Window.partitionBy(*POINT)
-    found = F.count(F.lit(1)).over(per_point)
-    kth = F.max("distance").over(per_point).cast("double")
-    exact = (_square_covers(cell, bbox)
-             | ((found >= F.col("_k"))
-                & (kth + ROUNDING_SLACK_MILES <= _covered_radius_miles(cell))))
-    return top.select(*POINT, "_k", "rank", "permit_number", "distance", exact.alias("_exact"))
-
-
-def _base_cell(bbox: tuple[float, float, float, float], n_located: int) -> float:
-    """Cell edge whose 3 x 3 square holds about two restaurants at the average
-    density of the data (the level for k = 1)."""
-    height = max(bbox[1] - bbox[0], MIN_CELL_DEGREES)
-    width = max(bbox[3] - bbox[2], MIN_CELL_DEGREES)
-    square = height * width * min(1.0, 2.0 / n_located)
-    return max(MIN_CELL_DEGREES, math.sqrt(square) / 3)
-
-
-def _start_level(levels: int) -> Column:
-    """The level whose square is expected to hold about 2k restaurants: the
-    square's area grows by the growth factor squared per level."""
-    lvl = F.ceil(F.log(float(LEVEL_GROWTH ** 2), F.col("_k").cast("double")))
-    return F.least(F.lit(levels - 1), F.greatest(F.lit(0), lvl)).cast("int")
+    return (pairs.drop("_x", "_y", "_z").join(grid, [f"_c{a}" for a in AXES])
+            .select(*POINT, "_k", "permit_number", distance.alias("distance"))
+            .withColumn("rank", rank).where(F.col("rank") <= F.col("_k"))
+            .select(*POINT, "rank", "permit_number", "distance"))
 
 
 def nearest_for_points(points: DataFrame, latest: DataFrame,
@@ -152,53 +127,18 @@ def nearest_for_points(points: DataFrame, latest: DataFrame,
     """Top ``_k`` restaurants for each distinct point (``_qlat``, ``_qlon``, ``_k``).
 
     Returns ``_qlat, _qlon, rank`` and the answer columns, ranks 1..k in
-    answer order. Each point starts at the level its ``k`` needs at the
-    data's density and climbs ``LEVEL_STEP`` levels per pass until exact; each pass is
-    written once to the shared work folder, cutting the lineage between
-    passes.
+    answer order. ``base_cell`` sets the edge of the smallest cells, in degrees.
     """
     located, unlocated = _restaurants(latest)
-    stats = located.agg(F.min("_rlat"), F.max("_rlat"), F.min("_rlon"), F.max("_rlon"),
-                        F.count(F.lit(1))).first()
-    n_located = stats[4]
-    answers = []
-    if n_located:
-        spark = points.sparkSession
-        bbox = tuple(float(x) for x in stats[:4])
-        base = base_cell or _base_cell(bbox, n_located)
-        # Enough levels for a square that holds both any point and every
-        # restaurant, so every point is exact by the last level.
-        far = points.agg(F.max(F.greatest(F.abs("_qlat"), F.abs("_qlon")))).first()[0] or 0.0
-        reach = max(720.0, 4.0 * float(far), *[4.0 * abs(v) for v in bbox])
-        levels = 2 + math.ceil(math.log(reach / base, LEVEL_GROWTH))
-        grid = materialize(_grid(located, base, levels), spark, "knn-grid")
-        pending = materialize(points.where(F.col("_k") > 0)
-                              .withColumn("_lvl", _start_level(levels)), spark, "knn-points")
-        while not pending.isEmpty():
-            started = time.perf_counter()
-            level = materialize(_pass(pending, grid, base, bbox), spark, "knn-pass")
-            exact = level.where("_exact")
-            answers.append(exact)
-            # A point with no candidate at its level has no row in ``level``,
-            # so the next pass takes every pending point not yet exact.
-            pending = materialize(
-                pending.join(exact.select(*POINT).distinct(), POINT, "left_anti")
-                .withColumn("_lvl", F.least(F.col("_lvl") + LEVEL_STEP, F.lit(levels - 1))),
-                spark, "knn-points")
-            _LOG.info("grid pass: %.2f s", time.perf_counter() - started)
+    n_located = located.count()
     result = None
-    for a in answers:
-        part = a.select(*POINT, "rank", "permit_number", "distance")
-        result = part if result is None else result.unionByName(part)
-    if result is not None:
+    if n_located:
+        result = _ranked(points, located, n_located, base_cell)
         # One latest row per permit (NULL permits are one group), so the
         # null-safe join adds exactly one row of details per answer.
-        details = located.drop("_rlat", "_rlon", "distance")
-        result = (result.join(details, result["permit_number"].eqNullSafe(
-                      details["permit_number"]))
-                  .select(*POINT, "rank", *[c for c in ANSWER_COLUMNS if c != "distance"],
-                          result["distance"]))
-        result = result.select(*POINT, "rank", *ANSWER_COLUMNS)
+        details = located.drop("_rlat", "_rlon")
+        result = (result.join(details, result["permit_number"].eqNullSafe(details["permit_number"]))
+                  .select(*POINT, "rank", *ANSWER_COLUMNS))
     need = points.where(F.col("_k") > n_located)
     max_need = need.agg(F.max("_k")).first()[0]
     if max_need:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.geo import distance_miles
+from platewise.functions.geo import EARTH_RADIUS_M, METERS_TO_MILES, distance_miles
 from platewise.functions.json import parse_whole
 from platewise.functions.text import short_date
 from platewise.session import allow_repeated_json_keys
@@ -174,11 +174,11 @@ RETURN
 WITH located AS (
   SELECT permit_number, facility AS restaurant, address, city, state, zipcode,
          inspection_date, score, latitude, longitude,
-         CAST(2 * 6378168.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END))
-              * 0.0006213712 AS DECIMAL(10,2)) AS distance
-  FROM (SELECT *, pow(sin(radians(CAST(latitude AS DOUBLE) - lat) / 2), 2)
-                  + cos(radians(lat)) * cos(radians(CAST(latitude AS DOUBLE)))
-                  * pow(sin(radians(CAST(longitude AS DOUBLE) - lon) / 2), 2) AS h
+         CAST(2 * {EARTH_RADIUS_M}D * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END))
+              * {METERS_TO_MILES}D AS DECIMAL(10,2)) AS distance
+  FROM (SELECT *, pow(sin((radians(CAST(latitude AS DOUBLE)) - radians(lat % 360)) / 2), 2)
+                  + cos(radians(lat % 360)) * cos(radians(CAST(latitude AS DOUBLE)))
+                  * pow(sin(radians(CAST(longitude AS DOUBLE) - lon % 360) / 2), 2) AS h
         FROM {source_view})
 ),
 bucketed AS (

@@ -132,3 +132,17 @@ def test_batch_single_point_equals_flagship(spark):
                                  "request_id long, latitude double, longitude double, num_scores int")
     batch = K.closest_restaurants_batch(reqs, latest).orderBy("rank").drop("request_id", "rank")
     assert batch.collect() == N.closest_restaurants(latest, 33.0, -84.0, 4).collect()
+
+
+def test_batch_at_the_date_line_the_poles_and_beyond(spark):
+    places = [(33.7, -84.3), (10.0, 179.99), (10.0, -179.995), (9.5, 179.2), (10.2, -179.0), (89.9, 0.0), (89.8, 180.0),
+              (-45.0, 170.0)]
+    latest = N.latest_per_key(_inspections(spark, [
+        (str(i), f"P-{i}", D(2021, 1, 1), str(lat), str(lon)) for i, (lat, lon) in enumerate(places)]))
+    points = [(10.0, 179.999), (10.0, -179.999), (10.0, 539.9), (90.0, 12.0), (-90.0, 0.0), (95.0, 10.0), (1e15, 3.0),
+              (1e20, 1e20), (0.0, 0.0)]
+    reqs = spark.createDataFrame([(10 * i + k, lat, lon, k) for i, (lat, lon) in enumerate(points) for k in (1, 3)]
+                                 + [(999, 10.0, 180.0, 2147483647)],
+                                 "request_id long, latitude double, longitude double, num_scores int")
+    got = K.closest_restaurants_batch(reqs, latest).select("request_id", "rank", "restaurant", "distance")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, _brute_force(reqs, latest).collect()))
