@@ -163,6 +163,14 @@ def earliest_usable_location(replies: DataFrame) -> DataFrame:
             .select(*ADDRESS_KEY, "_location._lat", "_location._lng"))
 
 
+def retag(inspections: DataFrame, saved: DataFrame, replies: DataFrame) -> DataFrame:
+    """Clear all coordinates, then take each address's location from ``saved``
+    geocodes or else from its earliest usable reply."""
+    known = one_location_per_key(saved)
+    found = earliest_usable_location(replies).join(known, ADDRESS_KEY, "left_anti")
+    return apply_locations(reset_coordinates(inspections), known.unionByName(found), only_missing=False)
+
+
 def geocode_requests(worklist: DataFrame) -> DataFrame:
     """Query text per worklist key; keys with a NULL part are skipped."""
     return (worklist.where(key_complete())

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def _by_date() -> WindowSpec:
+    return Window.partitionBy("permit_number").orderBy(F.col("inspection_date").asc_nulls_last(), F.col("inspection_id").cast("string"))
+
+
 def score_history(inspections: DataFrame) -> DataFrame:
     """Each restaurant's inspections in date order, with the change of its score.
 
@@ -13,7 +17,7 @@ def score_history(inspections: DataFrame) -> DataFrame:
     dates come last, equal dates follow ``inspection_id`` as text. A missing
     score gives no change, and earlier scores do not stand in for it.
     """
-    order = Window.partitionBy("permit_number").orderBy(F.col("inspection_date").asc_nulls_last(), F.col("inspection_id").cast("string"))
+    order = _by_date()
     previous = F.lag("score").over(order)
     return inspections.where(F.col("permit_number").isNotNull()).select(
         "permit_number", F.row_number().over(order).alias("inspection_number"), "inspection_id", "facility",
@@ -34,3 +38,19 @@ def item_frequency(violations: DataFrame, inspections: DataFrame) -> DataFrame:
              .agg(F.sum("num_item_violations").alias("n")))
     return (cited.join(dates, "_id", "left").groupBy("inspection_item", "month")
             .agg(F.sum("n").cast("bigint").alias("citations"), F.count("_id").alias("inspections")))
+
+
+def follow_ups(inspections: DataFrame) -> DataFrame:
+    """Every inspection that called for a follow-up, with the restaurant's next one.
+
+    The next inspection is the following row of :func:`score_history`, whatever
+    its purpose. Its columns are NULL when there is none, or no permit number.
+    """
+    shown = ["inspection_id", "permit_number", "facility", "inspection_date", "score", "follow_up_date"]
+    following = {"next_inspection_id": "inspection_id", "next_inspection_date": "inspection_date", "next_score": "score"}
+    with_permit = inspections.where(F.col("permit_number").isNotNull()).select(
+        *shown, "follow_up_needed", *[F.lead(c).over(_by_date()).alias(name) for name, c in following.items()])
+    # Rows without a permit number need no window, which would hold them all in one group.
+    without = inspections.where(F.col("permit_number").isNull()).select(*shown, "follow_up_needed")
+    return (with_permit.unionByName(without, allowMissingColumns=True).where("follow_up_needed")
+            .select(*shown, *following, F.date_diff("next_inspection_date", "follow_up_date").alias("days_late")))

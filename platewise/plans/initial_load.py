@@ -7,8 +7,9 @@ a value that fails typing, or a NULL or repeated key, stops the load.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions import typing as TY
@@ -16,6 +17,9 @@ from platewise.operators import geocoding as G
 from platewise.operators import merge as M
 from platewise.operators import staging as ST
 from platewise.sources import schemas as S
+from platewise.sources import tables as TB
+
+_LOG = logging.getLogger(__name__)
 
 
 class LoadError(ValueError):
@@ -91,3 +95,20 @@ def initial_violations(history: DataFrame, run_ts: dt.datetime,
     ts = TY.timestamp_literal(run_ts)
     counts = ST.count_violations(history)
     return S.conform(M.insert_new(counts, S.VIOLATION_COLUMNS, ts), S.VIOLATIONS_SCHEMA)
+
+
+def load_deliveries(spark: SparkSession, paths: dict[str, str], out: str, run_ts: dt.datetime) -> DataFrame:
+    """The whole initial load from CSV files; returns the inspections table.
+
+    ``paths`` names the folder of each landed table. The keyed tables are written
+    under ``out``, inspections first. They stay loaded when the violations are
+    refused, which is logged.
+    """
+    history, violations, geocodes = (TB.read_delivery(spark, paths[n], n)
+                                     for n in ("inspection_history", "violation_history", "saved_geocodes"))
+    TB.write_table(initial_inspections(history, geocodes, run_ts), f"{out}/inspections")
+    try:
+        TB.write_table(initial_violations(violations, run_ts), f"{out}/violations")
+    except LoadError as refused:
+        _LOG.error("violations not loaded: %s", refused)
+    return TB.read_table(spark, f"{out}/inspections", S.INSPECTIONS_SCHEMA)

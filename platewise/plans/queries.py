@@ -8,6 +8,8 @@ stores them once per set of input files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,6 +173,30 @@ def backfill_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).current_inspections()
 
 
+def initial_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The initial load from CSV deliveries of the historical tables, written first."""
+    w = warehouse(spark, data_dir)
+    root = f"{w.root}/deliveries-{uuid.uuid4().hex}"
+    paths = {n: f"{root}/{n}" for n in ("inspection_history", "violation_history", "saved_geocodes")}
+    for name, path in paths.items():
+        TB.write_delivery(w.landed(name), path, name)
+    return IL.load_deliveries(spark, paths, f"{root}/loaded", w.initial_run_ts)
+
+
+def refresh_stage_history(spark: SparkSession, data_dir: str, pull_id: int | None = None) -> DataFrame:
+    """Both raw stage tables as one pull filled them; by default the last but one."""
+    feed = TB.read_landed(spark, data_dir, "inspection_feed")
+    if pull_id is None:
+        newest = feed.select("pull_id").distinct().orderBy(F.desc("pull_id")).limit(2).collect()
+        pull_id = newest[1].pull_id if len(newest) > 1 else None
+    return RF.stage_of_pull(feed, TB.read_landed(spark, data_dir, "violation_feed"), pull_id)
+
+
+def retag_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current inspections with all coordinates looked up anew by address."""
+    return warehouse(spark, data_dir).table("retagged_inspections")
+
+
 # --- current-table reports ------------------------------------------------------------
 
 def export_geocode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,3 +428,8 @@ def violation_item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citations per violation item and month, and the inspections citing it."""
     w = warehouse(spark, data_dir)
     return TR.item_frequency(w.table("refreshed_violations"), w.current_inspections())
+
+
+def follow_up_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections that called for a follow-up, and how late the next one came."""
+    return TR.follow_ups(warehouse(spark, data_dir).current_inspections())

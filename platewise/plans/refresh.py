@@ -213,3 +213,18 @@ def latest_pull(feed: DataFrame, by: str = "pulled_at") -> DataFrame:
     greatest value is read first, so the filter on it reaches the scan."""
     top = feed.agg(F.max(by)).first()[0]
     return feed.where(F.lit(False) if top is None else F.col(by) == F.lit(top))
+
+
+def stage_of_pull(inspection_feed: DataFrame, violation_feed: DataFrame, pull_id: int | None) -> DataFrame:
+    """Both raw stage tables as the run ``pull_id`` filled them, with ``stage_table``.
+
+    A run whose inspections fail to load ends there and stages no violations.
+    """
+    pull = inspection_feed.where(F.col("pull_id") == pull_id)
+    outcome = inspection_outcomes(inspection_records(pull)).first()
+    cited = violation_feed.where(F.col("pull_id") == pull_id)
+    if outcome is not None and outcome.status == FAILURE:
+        cited = cited.limit(0)
+    # Staging as violations adds the fields that inspections lack as NULL.
+    return (ST.stage_violations(pull).select(F.lit("inspections").alias("stage_table"), "*")
+            .unionByName(ST.stage_violations(cited).select(F.lit("violations").alias("stage_table"), "*")))

@@ -66,6 +66,7 @@ class Warehouse:
             "refreshed_inspections": self._refreshed_inspections,
             "refreshed_violations": self._refreshed_violations,
             "current_inspections": self._current_inspections,
+            "retagged_inspections": self._retagged_inspections,
             "latest_inspections": self._latest_inspections,
             "request_answers": self._request_answers,
         }
@@ -155,6 +156,10 @@ class Warehouse:
         return backfill_geocodes(self.table("refreshed_inspections"),
                                  self.landed("geocoder_replies"))
 
+    def _retagged_inspections(self) -> DataFrame:
+        return G.retag(self.table("current_inspections"), self.landed("saved_geocodes"),
+                       self.landed("geocoder_replies"))
+
     def _latest_inspections(self) -> DataFrame:
         return N.latest_per_key(self.table("current_inspections"))
 

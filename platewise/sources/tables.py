@@ -25,8 +25,13 @@ LANDED_SCHEMAS = {
 }
 
 
-# Marker of a NULL field in exported CSV files.
-CSV_NULL = "\\N"
+# CSV files keep every text as it is. NULL is an empty field and empty text is
+# "" in quotes. The reader tells them apart by a mark that stands for an empty
+# field while it parses; no text can hold only that control character.
+_CSV = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_WRITE = _CSV | {"nullValue": "", "emptyValue": '""'}
+_CSV_READ = _CSV | {"nullValue": "\x01", "emptyValue": "", "maxCharsPerColumn": -1}
 
 
 def landed_path(folder: str, name: str) -> str:
@@ -44,37 +49,27 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(folder, name))
 
 
-def read_history_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read a historical file delivered as CSV with a header, all text."""
-    schema = {"inspections": S.INSPECTION_HISTORY_SCHEMA,
-              "violations": S.VIOLATION_HISTORY_SCHEMA}[kind]
-    return (spark.read.schema(schema)
-            .option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(path))
+def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the CSV files of one landed table with its fixed schema."""
+    return spark.read.schema(LANDED_SCHEMAS[name]).options(**_CSV_READ).csv(path)
+
+
+def write_delivery(df: DataFrame, path: str, name: str) -> None:
+    """Write one landed table as a folder of CSV files with header rows.
+
+    :func:`read_delivery` gives the same rows back.
+    """
+    df.select(*LANDED_SCHEMAS[name].fieldNames()).write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
 def read_geocodes_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a geocode snapshot written by :func:`write_geocodes_csv`."""
-    return (spark.read.schema(S.SAVED_GEOCODES_SCHEMA)
-            .option("header", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", CSV_NULL).option("multiLine", True).csv(path))
+    return read_delivery(spark, path, "saved_geocodes")
 
 
 def write_geocodes_csv(df: DataFrame, path: str) -> None:
-    """Write a geocode snapshot as a CSV folder with a header row.
-
-    Text is written exactly as stored (surrounding spaces kept), and empty
-    text and NULL stay apart (``""`` versus ``\\N``, the marker PostgreSQL's
-    COPY uses), so reading the folder back with the fixed schema gives the
-    same rows.
-    """
-    (df.select(*S.SAVED_GEOCODES_SCHEMA.fieldNames())
-       .write.mode("overwrite")
-       .option("header", True).option("escape", '"')
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .option("emptyValue", '""').option("nullValue", CSV_NULL)
-       .csv(path))
+    """Write a geocode snapshot as a delivery of saved geocodes."""
+    write_delivery(df, path, "saved_geocodes")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
