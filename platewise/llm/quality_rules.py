@@ -2,8 +2,8 @@
 from ordinary text of a known language.
 
 Two histograms describe a document: its characters by class (lower case,
-capitals, digits, sentence marks, symbols, letters beyond ASCII) and its words
-by common function word. Each language has a reference histogram of either
+capitals, digits, sentence marks, symbols, letters beyond ASCII) and its words,
+function words against all others. Each language has a reference histogram of either
 kind, summed over all documents tagged with it. The Jensen-Shannon distance
 (base 2, from 0 to 1) to the closest language decides: boilerplate tables,
 shouting and symbol noise lie far from every language.
@@ -26,7 +26,8 @@ COMMON_WORDS = {
     "es": ["el", "los", "que", "y", "las", "por", "con", "una", "del", "se"],
     "fr": ["le", "les", "et", "des", "est", "dans", "pour", "sur", "qui", "au"],
 }
-WORD_BINS = [w for words in COMMON_WORDS.values() for w in words]
+FUNCTION_WORDS = [w for words in COMMON_WORDS.values() for w in words]
+WORD_BINS = ["function", "other"]
 
 # Character classes, as the characters that do NOT belong to each.
 OUTSIDE = {
@@ -82,16 +83,14 @@ def text_counts(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
         "doc", "lang", F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         lines.alias("_lines"), "n_repeat_words", F.length(rest).alias("_n_rest"),
-        F.transform(F.filter(words, lambda w: F.lower(w).isin(WORD_BINS)),
-                    lambda w: F.xxhash64(F.lower(w))).alias("_common"),
+        F.size(F.filter(words, lambda w: F.lower(w).isin(FUNCTION_WORDS))).cast("long").alias("_common"),
         *[F.length(F.regexp_replace(rest, out, "")).cast("long").alias(c) for c, out in OUTSIDE.items()])
     return df.select(
         "doc", "lang", "n_words", "word_chars", F.col("symbols").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         F.array(F.col("word_chars") - F.col("_n_rest"), *OUTSIDE).alias("classes"),
-        F.transform(F.lit(WORD_BINS), lambda w: (
-            F.size("_common") - F.size(F.array_remove(F.col("_common"), F.xxhash64(w)))).cast("long")).alias("common"))
+        F.array(F.col("_common"), F.col("n_words") - F.col("_common")).alias("common"))
 
 
 def _divergence(p: Column, q: Column) -> Column:
@@ -107,6 +106,11 @@ def _shares(histogram: Column) -> Column:
     return F.transform(histogram, lambda x: F.when(total > 0, x / total).otherwise(0.0))
 
 
+def _beyond(distance: str, limit: float, spread: float) -> Column:
+    """Whether a distance exceeds ``limit``, widened for short texts: what chance adds to its square falls with the words."""
+    return F.coalesce((F.col(distance) ** 2 - limit**2) * F.col("n_words") > spread, F.lit(False))
+
+
 def language_references(counts: DataFrame) -> DataFrame:
     """One row for each language of :data:`COMMON_WORDS` that ``counts`` holds:
     its two histograms over all documents tagged with it."""
@@ -117,16 +121,15 @@ def language_references(counts: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_class_distance: float = 0.17,
-          max_word_distance: float = 0.6, min_common: int = 20, carry: list[str] | None = None) -> DataFrame:
+          max_word_distance: float = 0.14, carry: list[str] | None = None) -> DataFrame:
     """One row per document: its columns (or those named in ``carry``) packed in
     ``doc``, its counts, and ``kept``.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more
     than ``max_repeated`` of their words in repeated 3-word windows. Of the
     others, a text is kept if its character classes lie within
-    ``max_class_distance`` of some language and, given at least ``min_common``
-    function words to judge by, so does their histogram within
-    ``max_word_distance``. NULL and empty texts have no words and fail. Rows
+    ``max_class_distance`` of some language and its share of function words
+    within ``max_word_distance``, a little more for short texts. NULL and empty texts have no words and fail. Rows
     are judged one by one, so repeated rows and ids give repeated results.
     With no tagged document there is no reference, and the base rules decide.
     """
@@ -139,12 +142,10 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_c
     judged = (counts.join(F.broadcast(references))
               .withColumns({"_classes": _shares(F.col("classes")), "_common": _shares(F.col("common"))})
               .withColumns({"class_distance": nearest, "word_distance": nearest_words,
-                            "_n_common": F.aggregate("common", F.lit(0).cast("long"), lambda t, x: t + x),
                             "base_failed": (F.col("n_words") < min_words)
                             | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))}))
     strange = (F.coalesce(F.col("class_distance") > max_class_distance, F.lit(False))
-               | ((F.col("_n_common") >= min_common)
-                  & F.coalesce(F.col("word_distance") > max_word_distance, F.lit(False))))
+               | _beyond("word_distance", max_word_distance, 0.4))
     return judged.select(
         "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~strange).alias("kept"), "class_distance", "word_distance")
