@@ -129,7 +129,7 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_c
     than ``max_repeated`` of their words in repeated 3-word windows. Of the
     others, a text is kept if its character classes lie within
     ``max_class_distance`` of some language and its share of function words
-    within ``max_word_distance``, a little more for short texts. NULL and empty texts have no words and fail. Rows
+    within ``max_word_distance``, both limits being wider for short texts. NULL and empty texts have no words and fail. Rows
     are judged one by one, so repeated rows and ids give repeated results.
     With no tagged document there is no reference, and the base rules decide.
     """
@@ -144,7 +144,8 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_c
               .withColumns({"class_distance": nearest, "word_distance": nearest_words,
                             "base_failed": (F.col("n_words") < min_words)
                             | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))}))
-    strange = (F.coalesce(F.col("class_distance") > max_class_distance, F.lit(False))
+    # One number, address or token of 50 characters must not decide over a short text.
+    strange = (_beyond("class_distance", max_class_distance, 6.0)
                | _beyond("word_distance", max_word_distance, 0.4))
     return judged.select(
         "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
