@@ -3,10 +3,10 @@ from ordinary text of a known language.
 
 Two histograms describe a document: its characters by class (lower case,
 capitals, digits, sentence marks, symbols, letters beyond ASCII) and its words,
-function words against all others. Each language has a reference histogram of either
-kind, summed over all documents tagged with it. The Jensen-Shannon distance
-(base 2, from 0 to 1) to the closest language decides: boilerplate tables,
-shouting and symbol noise lie far from every language.
+function words against all others. Each language of the table has a reference
+histogram of either kind, summed over all documents tagged with it. The
+Jensen-Shannon distance (base 2, from 0 to 1) to the text's own language
+decides: boilerplate tables, shouting and symbol noise lie far from it.
 
 Everything is built-in column expressions, one pass over the texts; only one
 narrow row per document is stored between the passes.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.stores import Stores
 
-# Frequent function words of each language with a reference.
+# Frequent function words by language.
 COMMON_WORDS = {
     "de": ["der", "die", "und", "den", "das", "von", "zu", "mit", "ist", "nicht"],
     "en": ["the", "of", "and", "to", "is", "that", "for", "it", "with", "was"],
@@ -28,6 +28,8 @@ COMMON_WORDS = {
 }
 FUNCTION_WORDS = [w for words in COMMON_WORDS.values() for w in words]
 WORD_BINS = ["function", "other"]
+# A language whose texts hold a smaller share of these words is not judged by them.
+LEAST_FUNCTION = 0.07
 
 # Character classes, as the characters that do NOT belong to each.
 OUTSIDE = {
@@ -112,11 +114,10 @@ def _beyond(distance: str, limit: float, spread: float) -> Column:
 
 
 def language_references(counts: DataFrame) -> DataFrame:
-    """One row for each language of :data:`COMMON_WORDS` that ``counts`` holds:
-    its two histograms over all documents tagged with it."""
+    """One row for each language that documents are tagged with: its two histograms over all of them."""
     def summed(name: str, bins: list[str]) -> Column:
         return _shares(F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(len(bins))])).alias(f"ref_{name}")
-    return (counts.where(F.col("lang").isin(list(COMMON_WORDS)))
+    return (counts.where(F.col("lang").isNotNull())
             .groupBy(F.col("lang").alias("ref_lang")).agg(summed("classes", CLASS_BINS), summed("common", WORD_BINS)))
 
 
@@ -128,19 +129,29 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_c
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more
     than ``max_repeated`` of their words in repeated 3-word windows. Of the
     others, a text is kept if its character classes lie within
-    ``max_class_distance`` of some language and its share of function words
-    within ``max_word_distance``, both limits being wider for short texts. NULL and empty texts have no words and fail. Rows
-    are judged one by one, so repeated rows and ids give repeated results.
-    With no tagged document there is no reference, and the base rules decide.
+    ``max_class_distance`` of its language and its share of function words
+    within ``max_word_distance``, both limits being wider for short texts.
+    Untagged texts may lie near any language of like script. NULL and empty
+    texts have no words and fail. Rows are judged one by one, so repeated rows
+    and ids give repeated results. Where there is no reference, the distance is
+    NULL and the base rules decide.
     """
     stores = Stores(docs.sparkSession, "quality-rules")
     counts = stores.keep(text_counts(docs, carry))
-    # At most one row for each language named above.
-    references = language_references(counts).agg(F.collect_list(F.struct("ref_classes", "ref_common")).alias("refs"))
-    nearest = F.array_min(F.transform("refs", lambda r: _divergence(F.col("_classes"), r.ref_classes)))
-    nearest_words = F.array_min(F.transform("refs", lambda r: _divergence(F.col("_common"), r.ref_common)))
+    # One row for each language tag.
+    references = language_references(counts).agg(F.collect_list(F.struct("ref_lang", "ref_classes", "ref_common")).alias("refs"))
+
+    def like_script(ref: Column) -> Column:
+        beyond = CLASS_BINS.index("beyond_ascii")
+        return F.abs(F.get(ref.ref_classes, F.lit(beyond)) - F.get("_classes", F.lit(beyond))) < 0.5
+
+    own = F.filter("refs", lambda r: F.coalesce(r.ref_lang == F.col("lang"), like_script(r)))
+    nearest = F.array_min(F.transform("_own", lambda r: _divergence(F.col("_classes"), r.ref_classes)))
+    nearest_words = F.array_min(F.transform("_own", lambda r: F.when(
+        F.get(r.ref_common, F.lit(0)) >= LEAST_FUNCTION, _divergence(F.col("_common"), r.ref_common))))
     judged = (counts.join(F.broadcast(references))
               .withColumns({"_classes": _shares(F.col("classes")), "_common": _shares(F.col("common"))})
+              .withColumn("_own", own)
               .withColumns({"class_distance": nearest, "word_distance": nearest_words,
                             "base_failed": (F.col("n_words") < min_words)
                             | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))}))

@@ -63,10 +63,14 @@ def test_rule_counts(docs, none):
 def judged(spark):
     """Verdicts by name on made-up texts beside much ordinary prose."""
     content = [w for w in WORDS if w not in quality_rules.FUNCTION_WORDS]
+    cyrillic = {ord("a") + i: ord("а") + i for i in range(26)}
     texts = {"prose": (prose(5, 70), "en"),
              "word list": (" ".join(np.random.default_rng(6).choice(content, 300)), "en"),
              "token": (prose(7, 70) + " token = " + "0123456789abcdef" * 3, "en"),
-             "symbols": (prose(8, 300).replace(" ", "### "), "en")}
+             "symbols": (prose(8, 300).replace(" ", "### "), "en"),
+             "cyrillic": (prose(9, 200).translate(cyrillic), "ru"),
+             "untagged cyrillic": (prose(10, 200).translate(cyrillic), None),
+             "untagged symbols": (prose(11, 300).replace(" ", "### "), None)}
     rows = [(i, prose(100 + i, 200), "en", "ordinary") for i in range(40)]
     rows += [(100 + i, text, lang, name) for i, (name, (text, lang)) in enumerate(texts.items())]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, name string")
@@ -83,6 +87,11 @@ def test_one_long_token_does_not_reject_prose(judged):
     assert not judged["symbols"].base_failed and not judged["symbols"].kept
 
 
+def test_other_scripts_are_kept(judged):
+    assert judged["cyrillic"].kept and judged["untagged cyrillic"].kept
+    assert not judged["untagged symbols"].base_failed and not judged["untagged symbols"].kept
+
+
 def _fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [b" ".join(words[i: i + 4]) for i in range(max(1, len(words) - 3))] if words else []
