@@ -230,6 +230,11 @@ def test_word_model_and_attention_scores(spark, docs, none):
     assert language_model.language_scores(none, tokenizer_file()).count() == 0
 
 
+def test_scores_do_not_depend_on_which_words_count_as_frequent(docs):
+    few, all_words = (language_model.language_scores(docs, tokenizer_file(), most_frequent=n).collect() for n in (3, 1000))
+    assert np.allclose(sorted(r.score for r in few), sorted(r.score for r in all_words))
+
+
 def test_attention_scores_each_id_once():
     model = language_model.AttentionModel.new()
     texts = [np.random.default_rng(n).integers(0, language_model.CLASSES, n) for n in (1, 31, 32, 33, 57, 200)]
