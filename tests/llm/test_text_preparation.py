@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -235,6 +236,14 @@ def test_scores_do_not_depend_on_which_words_count_as_frequent(docs):
     assert np.allclose(sorted(r.score for r in few), sorted(r.score for r in all_words))
 
 
+def test_training_covers_every_id():
+    texts = [np.arange(n, dtype="<u4") for n in (1, 31, 32, 33, 200)]
+    batch = pa.RecordBatch.from_arrays([pa.array([t.tobytes() for t in texts])], ["ids"])
+    parts = list(language_model.training_windows(iter([batch]), 999, most=2))
+    pairs = [(int(a), int(b)) for lines, known in parts for a, b in zip(lines[:, :-1][known], lines[:, 1:][known])]
+    assert pairs == [(int(i) - 1, int(i)) for t in texts for i in t]
+
+
 def test_attention_scores_each_id_once():
     model = language_model.AttentionModel.new()
     texts = [np.random.default_rng(n).integers(0, language_model.CLASSES, n) for n in (1, 31, 32, 33, 57, 200)]
