@@ -260,15 +260,26 @@ def test_chat_from_each_side(spark):
          (2, None, None, "x"), (3, 0, "system", "alone")] + [(4, t, "ann", "a") for t in range(130)],
         "conv_id bigint, turn bigint, role string, text string")
     got = {(r.conv_id, r.part, r.speaker): r for r in chat.rotated(turns).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (2, -1, "unnamed"), (4, 0, "ann"), (4, 1, "ann"), (4, 2, "ann")}
+    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (2, -1, "unnamed"), (4, 0, "ann")}
     ann = got[1, 0, "ann"]
     assert ann.text == ("<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi < |end|><|end|>\n<|user bob|>\n<|end|>\n"
                         "<|assistant|>\nBye<|end|>\n")
     assert [ann.text[s.start: s.end] for s in ann.targets] == ["Hi < |end|><|end|>\n", "Bye<|end|>\n"]
     assert "<|user ann|>\nBye" in got[1, 0, "bob"].text and got[2, -1, "unnamed"].n_turns == 2
+    assert got[4, 0, "ann"].n_turns == 130
     assert chat.rotated(turns.limit(0)).count() == 0
 
 
+def test_huge_chat_in_consecutive_runs(spark):
+    # Invented turns; many share a number and are equal.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, 1 + t // 2, "ann", f"a{t // 2:03}") for t in range(299)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    got = sorted(chat.rotated(turns, most_turns=100, run_turns=50, context_turns=10).collect(), key=lambda r: r.part)
+    assert [r.n_turns for r in got] == [50] + [61] * 5
+    assert all(r.text.startswith("<|system|>\nBe kind.") for r in got)
+    assert [r.text[s.start: s.end][:4] for r in got for s in r.targets] == [r[3] for r in rows[1:]]
+
+
 def test_licenses(spark, none):
     mit = dict(licenses.KNOWN[:1])["MIT"]
     docs = spark.createDataFrame([(1, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", "")), (2, "Text.\nreleased under the MIT licence\nmore"),
