@@ -8,7 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.llm import chat, decontamination, language_model, licenses, mixing, quality_model, quality_rules, simhash, token_files, toxicity
+from platewise.llm import (chat, decontamination, language_model, licenses, mixing, personal_data, quality_model, quality_rules, resampling,
+                           simhash, spelling, token_files, toxicity)
 from platewise.llm.stores import table
 from platewise.session import work_dir
 
@@ -76,3 +77,18 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under two language models."""
     return language_model.language_scores(table(spark, folder, "documents"), tokenizer_file())
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents under their most frequent spelling."""
+    return spelling.spelling_variants(table(spark, folder, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A ranked sample of the documents that resembles the benchmark texts."""
+    return resampling.resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
