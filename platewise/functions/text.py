@@ -13,11 +13,6 @@ def short_date(d: Column) -> Column:
     return F.date_format(d, "MM/dd/yy")
 
 
-def iso_day(d: Column) -> Column:
-    """Date as ``yyyy-MM-dd`` text."""
-    return F.date_format(d, "yyyy-MM-dd")
-
-
 def percent_encode(c: Column, space_as_plus: bool) -> Column:
     """Percent-encode UTF-8 bytes in upper-case hex, keeping ``A-Z a-z 0-9 - . _ ~``.
 

@@ -152,15 +152,20 @@ def reply_outcomes(replies: DataFrame) -> DataFrame:
     return r.withColumn("outcome", outcome)
 
 
-def earliest_usable_location(replies: DataFrame) -> DataFrame:
-    """Per address key, the location of its earliest usable reply
-    (by ``requested_at``, then ``reply_id``)."""
+def earliest_usable_reply(replies: DataFrame) -> DataFrame:
+    """Per address key, when its earliest usable reply (by ``requested_at``, then
+    ``reply_id``) was asked for, and its location."""
     return (usable_replies(replies).where(key_complete())
             .groupBy(*ADDRESS_KEY)
-            .agg(F.min_by(F.struct(F.col("latitude").alias("_lat"),
+            .agg(F.min_by(F.struct("requested_at", F.col("latitude").alias("_lat"),
                                    F.col("longitude").alias("_lng")),
-                          F.struct("requested_at", "reply_id")).alias("_location"))
-            .select(*ADDRESS_KEY, "_location._lat", "_location._lng"))
+                          F.struct("requested_at", "reply_id")).alias("_reply"))
+            .select(*ADDRESS_KEY, "_reply.*"))
+
+
+def earliest_usable_location(replies: DataFrame) -> DataFrame:
+    """Per address key, the location of its earliest usable reply."""
+    return earliest_usable_reply(replies).drop("requested_at")
 
 
 def retag(inspections: DataFrame, saved: DataFrame, replies: DataFrame) -> DataFrame:

@@ -153,10 +153,10 @@ def register_sql_function(spark: SparkSession, latest: DataFrame,
     """Register ``name(latitude, longitude, k)`` as a SQL table function.
 
     ``latest`` (one row per restaurant) is registered as ``source_view``. A
-    SQL function cannot take ``LIMIT k`` from an argument, so the body ranks
-    in two phases: a top-k inside each of 64 hash buckets of the permit number
-    (parallel), then one ranking of at most 64 * k survivors. ``k`` NULL
-    returns every restaurant; a negative ``k`` raises.
+    SQL function cannot take ``LIMIT k`` from an argument, so the body counts the
+    restaurants at each distance and keeps those with fewer than ``k`` nearer ones.
+    Only restaurants at the distance where ``k`` is reached are ranked among
+    themselves. ``k`` NULL returns every restaurant; a negative ``k`` raises.
     """
     latest.createOrReplaceTempView(source_view)
     order = "distance ASC NULLS LAST, permit_number ASC NULLS LAST"
@@ -181,19 +181,24 @@ WITH located AS (
                   * pow(sin(radians(CAST(longitude AS DOUBLE) - lon % 360) / 2), 2) AS h
         FROM {source_view})
 ),
-bucketed AS (
-  SELECT *, row_number() OVER (PARTITION BY pmod(hash(permit_number), 64)
-                               ORDER BY {order}) AS bucket_rank
-  FROM located
+-- Distances are in hundredths of a mile, so these are 1.3 million rows at most.
+nearer AS (
+  SELECT distance AS at, n, sum(n) OVER (ORDER BY distance ASC NULLS LAST) - n AS nearer
+  FROM (SELECT distance, count(*) AS n FROM located GROUP BY distance)
 ),
-ranked AS (
-  SELECT *, row_number() OVER (ORDER BY {order}) AS overall_rank
-  FROM bucketed WHERE bucket_rank <= {checked_k}
+counted AS (
+  SELECT {columns}, n, nearer FROM located JOIN nearer ON distance <=> at WHERE nearer < {checked_k}
+),
+last_ones AS (
+  SELECT *, row_number() OVER (PARTITION BY distance ORDER BY permit_number ASC NULLS LAST) AS place
+  FROM counted WHERE nearer + n > k
 )
 SELECT restaurant, address, city, state, zipcode, inspection_date, score,
        latitude, longitude, distance
 FROM (SELECT {columns} FROM located WHERE k IS NULL
       UNION ALL
-      SELECT {columns} FROM ranked WHERE overall_rank <= {checked_k})
+      SELECT {columns} FROM counted WHERE nearer + n <= k
+      UNION ALL
+      SELECT {columns} FROM last_ones WHERE nearer + place <= k)
 ORDER BY {order}
 """)

@@ -35,13 +35,10 @@ def stage_violations(feed: DataFrame, keep: list[str] | None = None) -> DataFram
 
 def _stage(feed: DataFrame, raw_columns: list[str], keep: list[str] | None) -> DataFrame:
     present = set(feed.columns)
-    cols = [F.col(k) for k in (keep or [])]
-    for raw in raw_columns:
-        field = S.RAW_TO_FEED.get(raw, raw)
-        source = field if field in present else raw if raw in present else None
-        value = F.col(source).cast("string") if source else F.lit(None).cast("string")
-        cols.append(value.alias(raw))
-    return feed.select(*cols)
+    renamed = {S.RAW_TO_FEED[raw]: raw for raw in raw_columns
+               if S.RAW_TO_FEED.get(raw) in present and raw not in present}
+    complete = complete_fields(feed.withColumnsRenamed(renamed), raw_columns)
+    return complete.select(*(keep or []), *[F.col(c).cast("string").alias(c) for c in raw_columns])
 
 
 def complete_fields(df: DataFrame, fields: list[str]) -> DataFrame:
@@ -62,12 +59,6 @@ def sentinel_scores(raw: DataFrame) -> DataFrame:
                      | (F.col("prior_inspection_score") == "P"))
 
 
-def clean_sentinel_scores(raw: DataFrame) -> DataFrame:
-    """``'P'`` becomes NULL in the last and prior scores; ``score`` is left alone."""
-    return raw.withColumns({c: F.nullif(F.col(c), F.lit("P"))
-                            for c in S.SENTINEL_INT_COLUMNS})
-
-
 def type_inspections(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Raw inspection text to the typed loaded columns (key + 21 values).
 

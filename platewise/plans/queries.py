@@ -173,6 +173,18 @@ def backfill_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).current_inspections()
 
 
+def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inspections table after every run of the periodic job: loads, then geocoding."""
+    w = warehouse(spark, data_dir)
+    w.table("run_reports")
+    return w.table("scheduled_inspections")
+
+
+def geocoding_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run of the periodic job, the addresses to geocode and those found."""
+    return warehouse(spark, data_dir).table("run_reports").select("pull_id", "addresses_to_geocode", "addresses_geocoded")
+
+
 def initial_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The initial load from CSV deliveries of the historical tables, written first."""
     w = warehouse(spark, data_dir)
@@ -197,6 +209,26 @@ def retag_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).table("retagged_inspections")
 
 
+def reconcile_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations table without those the feed has withdrawn or delivers under another key."""
+    return warehouse(spark, data_dir).table("reconciled_violations")
+
+
+def withdrawn_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations that the reconciliation drops."""
+    return warehouse(spark, data_dir).table("judged_violations").where("withdrawn").drop("withdrawn")
+
+
+def recover_missed_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current inspections with deliveries lost to failed pulls or the window."""
+    return warehouse(spark, data_dir).table("recovered_inspections")
+
+
+def unusable_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspection records that the recovery sets aside, with the reason."""
+    return warehouse(spark, data_dir).table("judged_records").where("reason IS NOT NULL").select("pull_id", "inspection_id", "reason")
+
+
 # --- current-table reports ------------------------------------------------------------
 
 def export_geocode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,3 +465,19 @@ def violation_item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_up_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections that called for a follow-up, and how late the next one came."""
     return TR.follow_ups(warehouse(spark, data_dir).current_inspections())
+
+
+def inspection_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each inspection that the loads stored, with its time."""
+    return warehouse(spark, data_dir).table("inspection_versions")
+
+
+def missing_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates of earlier inspections that the current table lacks, per restaurant."""
+    return TR.missing(warehouse(spark, data_dir).current_inspections())
+
+
+def persistent_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items cited at each restaurant's last inspection, and for how many in a row."""
+    w = warehouse(spark, data_dir)
+    return TR.persistent(w.current_inspections(), w.current_violations())

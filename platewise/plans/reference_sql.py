@@ -576,6 +576,87 @@ WHERE NOT (is_valid AND latitude IS NOT NULL AND longitude IS NOT NULL
 
 
 # Reference SQL per query name.
+_LOADED = ", ".join(S.INSPECTION_LOADED_COLUMNS)
+
+INSPECTION_VERSIONS_SQL = _with(f"""
+, loads AS (
+  SELECT inspection_id, {_LOADED}, created_ymd AS valid_from, 0 AS pull_id FROM initial_inspections
+  UNION ALL SELECT inspection_id, {_LOADED}, pulled_at, pull_id FROM chg_i
+), marked AS (
+  SELECT *, lag(row({_LOADED})) OVER w IS DISTINCT FROM row({_LOADED}) AS starts
+  FROM loads WINDOW w AS (PARTITION BY inspection_id ORDER BY valid_from, pull_id)
+)
+SELECT inspection_id, CAST(row_number() OVER w AS INTEGER) AS version, valid_from, lead(valid_from) OVER w AS valid_to, {_LOADED}
+FROM marked WHERE starts WINDOW w AS (PARTITION BY inspection_id ORDER BY valid_from, pull_id)""")
+
+MISSING_INSPECTIONS_SQL = _with("""
+, named AS (
+  SELECT inspection_id, permit_number, last_inspection_date AS day, last_inspection_score AS s FROM current_inspections
+  UNION ALL SELECT inspection_id, permit_number, prior_inspection_date, prior_inspection_score FROM current_inspections
+)
+SELECT permit_number, day AS missing_date, count(DISTINCT inspection_id) AS mentions,
+       coalesce(list_sort(list(DISTINCT s) FILTER (s IS NOT NULL)), []) AS reported_scores
+FROM named n
+WHERE permit_number IS NOT NULL AND day IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM current_inspections c WHERE c.permit_number = n.permit_number AND c.inspection_date = n.day)
+GROUP BY 1, 2""")
+
+PERSISTENT_VIOLATIONS_SQL = _with("""
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY permit_number ORDER BY inspection_date ASC NULLS LAST, inspection_id) AS nr
+  FROM current_inspections WHERE permit_number IS NOT NULL
+), cites AS (
+  SELECT DISTINCT n.permit_number, n.nr, n.inspection_id, n.inspection_date, v.inspection_item
+  FROM numbered n JOIN refreshed_violations v ON trim(n.inspection_id, ' ') = trim(v.inspection_id, ' ')
+), ends AS (SELECT permit_number, max(nr) AS last_nr FROM numbered GROUP BY 1
+), streaks AS (
+  SELECT c.permit_number, c.inspection_item, c.inspection_id, last_nr,
+    coalesce((SELECT max(nr) FROM numbered n WHERE n.permit_number = c.permit_number AND NOT EXISTS (
+      SELECT 1 FROM cites d WHERE d.permit_number = n.permit_number AND d.nr = n.nr AND d.inspection_item = c.inspection_item)), 0) AS broken
+  FROM cites c JOIN ends e ON c.permit_number = e.permit_number AND c.nr = e.last_nr
+)
+SELECT s.permit_number, inspection_item, s.inspection_id, CAST(last_nr - broken AS INTEGER) AS inspections_in_a_row, n.inspection_date AS since
+FROM streaks s JOIN numbered n ON n.permit_number = s.permit_number AND n.nr = broken + 1""")
+
+RECONCILE_VIOLATIONS_SQL = _with("""
+, delivered AS (
+  SELECT pull_id, trim(inspection_id, ' ') AS id FROM feed_ik WHERE kept
+  UNION SELECT pull_id, trim(inspection_id, ' ') FROM feed_vk WHERE kept
+), latest AS (
+  SELECT id, arg_max(d.pull_id, row(t.at, d.pull_id)) AS pull_id
+  FROM delivered d JOIN pull_v p ON d.pull_id = p.pull_id AND p.status = 'success'
+  JOIN (SELECT pull_id, max(pulled_at) AS at FROM violation_feed GROUP BY 1) t ON t.pull_id = d.pull_id
+  WHERE id IS NOT NULL GROUP BY id
+)
+SELECT v.* FROM refreshed_violations v LEFT JOIN latest l ON l.id = trim(v.inspection_id, ' ')
+WHERE l.pull_id IS NULL OR EXISTS (
+  SELECT 1 FROM chg_v c WHERE c.pull_id = l.pull_id AND c.inspection_id = v.inspection_id AND c.inspection_item = v.inspection_item
+    AND c.inspection_type = v.inspection_type AND c.foodborne_illness_risk = v.foodborne_illness_risk)""")
+
+_FEED_VALUES = ", ".join(f'"{f}"' for f in S.FEED_FIELDS)
+RECOVER_MISSED_INSPECTIONS_SQL = _with(f"""
+, usable AS (
+  SELECT pull_id, inspection_id, max(pulled_at) AS pulled_at, any_value(row({_FEED_VALUES})) AS v,
+         count(DISTINCT row({_FEED_VALUES})) AS kinds
+  FROM feed_ik WHERE inspection_id IS NOT NULL AND date IS NOT NULL AND NOT row_bad GROUP BY 1, 2
+), newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY inspection_id ORDER BY pulled_at DESC, pull_id DESC) AS rn
+                 FROM usable WHERE kinds = 1) WHERE rn = 1
+), typed AS (
+  SELECT f.pulled_at, {', '.join(_typed_columns("f.", _feed_name))}
+  FROM (SELECT DISTINCT pull_id, pulled_at, {_FEED_VALUES} FROM feed_ik WHERE NOT row_bad AND date IS NOT NULL) f
+  JOIN newest n ON f.pull_id = n.pull_id AND f.inspection_id = n.inspection_id
+)
+SELECT coalesce(t.inspection_id, c.inspection_id) AS inspection_id, {', '.join(
+    f"t.{c}" if c in ("latitude", "longitude")
+    else "coalesce(t.created_ymd, c.pulled_at) AS created_ymd" if c == "created_ymd"
+    else "coalesce(c.pulled_at, t.updated_ymd) AS updated_ymd" if c == "updated_ymd"
+    else f"CASE WHEN c.inspection_id IS NOT NULL THEN c.{c} ELSE t.{c} END AS {c}" for c in S.INSPECTION_COLUMNS[1:])}
+FROM current_inspections t FULL OUTER JOIN (
+  SELECT * FROM typed y WHERE NOT EXISTS (
+    SELECT 1 FROM current_inspections o WHERE o.inspection_id = y.inspection_id AND o.updated_ymd >= y.pulled_at)) c
+  ON t.inspection_id = c.inspection_id""")
+
 REFERENCE_SQL = {
     "sentinel_scores": SENTINEL_SCORES_SQL,
     "history_key_conflicts": HISTORY_KEY_CONFLICTS_SQL,
@@ -631,4 +712,9 @@ REFERENCE_SQL = {
     "score_requests_stream": SERVE_SCORE_REQUESTS_SQL,
     "score_request_outcomes": SCORE_REQUEST_OUTCOMES_SQL,
     "rejected_score_requests": REJECTED_SCORE_REQUESTS_SQL,
+    "inspection_versions": INSPECTION_VERSIONS_SQL,
+    "missing_inspections": MISSING_INSPECTIONS_SQL,
+    "persistent_violations": PERSISTENT_VIOLATIONS_SQL,
+    "reconcile_violations": RECONCILE_VIOLATIONS_SQL,
+    "recover_missed_inspections": RECOVER_MISSED_INSPECTIONS_SQL,
 }

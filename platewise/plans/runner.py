@@ -2,21 +2,18 @@
 
 This is the scheduled job's shape: each run replaces the raw stage tables
 with its extract, loads inspections, then violations, and commits each table
-separately. The keyed tables live as a base snapshot plus one change folder
-per loaded pull (merge-on-read), so a commit costs the size of one pull, not
-of the table:
+separately. What a pull changes is kept apart from the table it started from:
 
-    <root>/base/<table>/                     the table the refresh started from
     <root>/changes/<table>/pull_id=<id>/     typed rows of one loaded pull
     <root>/log/<table>/pull-<id>.json        the commit record: status and reason
     <root>/stage/<table>/                    the raw stage of the last pull
 
-A pull counts as committed only once its log record exists; the record is
+The current table is the starting table merged with the changes of all loaded
+pulls. A pull counts as committed only once its log record exists; the record is
 written under a hidden name and renamed into place. A stop before that
 leaves at most an uncommitted change folder, which is ignored and rewritten
 when the job resumes at the first uncommitted pull. Failed pulls are committed too (with
-their reason), so they are never retried. :meth:`RefreshRunner.compact`
-folds the changes into a new base when the change folders pile up.
+their reason), so they are never retried.
 """
 
 from __future__ import annotations
@@ -41,29 +38,21 @@ _TABLE = {
     INSPECTIONS: (S.INSPECTION_KEY, S.INSPECTION_LOADED_COLUMNS, S.INSPECTION_COLUMNS),
     VIOLATIONS: (S.VIOLATION_KEY, ["num_item_violations"], S.VIOLATION_COLUMNS),
 }
-_SCHEMA = {INSPECTIONS: S.INSPECTIONS_SCHEMA, VIOLATIONS: S.VIOLATIONS_SCHEMA}
 
 
 class RefreshRunner:
-    """Applies landed pulls in order to keyed tables stored under ``root``."""
+    """Applies landed pulls in order to the given starting tables; what it did lies under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    A job that refreshes only one table needs only that one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, inspections: DataFrame | None = None,
+                 violations: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Bucket count of the base tables, fixed per folder once written.
-        marker = f"{self.root}/_buckets"
-        if files.exists(spark, marker):
-            self.buckets = int(files.read_text(spark, marker).strip())
-        else:
-            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-            files.write_text(spark, marker, f"{self.buckets}\n")
+        self.initial = {INSPECTIONS: inspections, VIOLATIONS: violations}
         self._committed: dict[str, dict[int, str]] = {}
 
-    # -- layout -------------------------------------------------------------------
-
-    def _base(self, table: str) -> str:
-        return f"{self.root}/base/{table}"
-
     def _changes(self, table: str, pull_id: int | None = None) -> str:
         path = f"{self.root}/changes/{table}"
         return path if pull_id is None else f"{path}/pull_id={pull_id}"
@@ -74,25 +63,6 @@ class RefreshRunner:
     def stage_path(self, table: str) -> str:
         return f"{self.root}/stage/{table}"
 
-    # -- setup --------------------------------------------------------------------
-
-    def start(self, initial_inspections: DataFrame | None = None,
-              initial_violations: DataFrame | None = None) -> None:
-        """Store the starting tables once; later calls keep the stored ones.
-
-        The base tables are bucketed on their key, so reading the current
-        table (base merged with the loaded changes) shuffles only the changes.
-        A job that refreshes only inspections needs only that table.
-        """
-        for table, df in ((INSPECTIONS, initial_inspections), (VIOLATIONS, initial_violations)):
-            if df is not None and not self.started(table):
-                TB.write_bucketed(df.select(*_TABLE[table][2]), self._base(table),
-                                  _TABLE[table][0], self.buckets)
-
-    def started(self, table: str) -> bool:
-        """Whether the starting table is stored already."""
-        return files.is_complete(self.spark, self._base(table))
-
     # -- commit log ---------------------------------------------------------------
 
     def _log_file(self, table: str, pull_id: int) -> str:
@@ -197,7 +167,7 @@ class RefreshRunner:
     # -- whole runs -----------------------------------------------------------------
 
     def run(self, inspection_feed: DataFrame, violation_feed: DataFrame | None = None,
-            stop_after: int | None = None) -> int:
+            stop_after: int | None = None, outcomes: dict[str, DataFrame] | None = None) -> int:
         """Apply every uncommitted pull in run order; returns the pulls committed.
 
         The checks and the typed changes of all uncommitted pulls are computed
@@ -205,7 +175,8 @@ class RefreshRunner:
         pulls are then committed one by one in run order, inspections before
         violations. ``stop_after`` stops after that many pulls, as a lost
         driver would: changes written for later pulls stay uncommitted and are
-        rewritten when the job resumes.
+        rewritten when the job resumes. ``outcomes`` spares the checks of a table whose
+        pulls have been checked before.
         """
         order = run_order(inspection_feed, violation_feed)
         done_i = dict(self.committed(INSPECTIONS))
@@ -215,13 +186,14 @@ class RefreshRunner:
         if not todo:
             return 0
         todo_i = [p for p in todo if p not in done_i]
-        out_i = self._prepare(INSPECTIONS, inspection_feed, todo_i, None)
+        outcomes = outcomes or {}
+        out_i = self._prepare(INSPECTIONS, inspection_feed, todo_i, None, outcomes.get(INSPECTIONS))
         statuses = {**done_i, **{p: (out_i[p].status if p in out_i else RF.SUCCESS)
                                  for p in todo_i}}
         out_v = {}
         if violation_feed is not None:
             todo_v = [p for p in todo if p not in done_v]
-            out_v = self._prepare(VIOLATIONS, violation_feed, todo_v, statuses)
+            out_v = self._prepare(VIOLATIONS, violation_feed, todo_v, statuses, outcomes.get(VIOLATIONS))
         committed = []
         for pull_id in todo:
             if stop_after is not None and len(committed) >= stop_after:
@@ -245,7 +217,7 @@ class RefreshRunner:
         return len(committed)
 
     def _prepare(self, table: str, feed: DataFrame, pulls: list[int],
-                 inspection_statuses: dict[int, str] | None) -> dict:
+                 inspection_statuses: dict[int, str] | None, outcomes: DataFrame | None) -> dict:
         """Outcomes of ``pulls`` (collected: one row per pull) and their typed
         changes, written in one job that replaces only those pulls' folders."""
         if not pulls:
@@ -253,11 +225,11 @@ class RefreshRunner:
         part = feed.where(F.col("pull_id").isin(pulls))
         if table == INSPECTIONS:
             records = RF.inspection_records(part)
-            outcomes = RF.inspection_outcomes(records)
+            checked = outcomes or RF.inspection_outcomes(records)
         else:
             records = RF.violation_records(part)
-            outcomes = RF.violation_outcomes(records, _statuses(self.spark, inspection_statuses))
-        rows = {r.pull_id: r for r in outcomes.collect()}
+            checked = outcomes or RF.violation_outcomes(records, _statuses(self.spark, inspection_statuses))
+        rows = {r.pull_id: r for r in checked.where(F.col("pull_id").isin(pulls)).collect()}
         loaded = {p: r.status for p, r in rows.items() if r.status == RF.SUCCESS}
         if loaded:
             make = RF.inspection_changes if table == INSPECTIONS else RF.violation_changes
@@ -269,43 +241,26 @@ class RefreshRunner:
 
     # -- reading the tables ------------------------------------------------------------
 
-    def table(self, table: str) -> DataFrame:
-        """The keyed table as of the last committed pull (base plus loaded changes)."""
-        key, loaded, columns = _TABLE[table]
-        base = TB.read_bucketed(self.spark, self._base(table), key, self.buckets,
-                                _SCHEMA[table])
+    def changes(self, table: str) -> DataFrame | None:
+        """Typed rows of all loaded pulls with their ``pull_id``, or None without any."""
         loaded_pulls = [p for p, s in self.committed(table).items() if s == RF.SUCCESS]
-        if not loaded_pulls:
-            return base.select(*columns)
-        # A loaded pull whose kept records were all outside the window has no data.
+        # A loaded pull whose records were all outside the window has no data.
         paths = [path for path in (self._changes(table, p) for p in loaded_pulls)
                  if files.list_files(self.spark, path)]
-        if not paths:
-            return base.select(*columns)
-        changes = self.spark.read.option("basePath", self._changes(table)).parquet(*paths)
-        return M.merge_changes(base, changes, key, loaded, columns)
+        return self.spark.read.option("basePath", self._changes(table)).parquet(*paths) if paths else None
+
+    def table(self, table: str) -> DataFrame:
+        """The keyed table as of the last committed pull."""
+        key, loaded, columns = _TABLE[table]
+        changes = self.changes(table)
+        if changes is None:
+            return self.initial[table].select(*columns)
+        return M.merge_changes(self.initial[table], changes.drop("pull_id"), key, loaded, columns)
 
     def outcomes(self, table: str) -> DataFrame | None:
         """The commit log: every handled pull with its status and failure reason."""
         return self.log(table)
 
-    def compact(self, new_root: str) -> "RefreshRunner":
-        """Write the merged tables as the bases of a fresh runner at ``new_root``.
-
-        The commit log is carried over, so the new runner skips every pull the
-        old one handled.
-        """
-        fresh = RefreshRunner(self.spark, new_root, self.buckets)
-        for t in (INSPECTIONS, VIOLATIONS):
-            if files.is_complete(self.spark, self._base(t)):
-                TB.write_bucketed(self.table(t), fresh._base(t), _TABLE[t][0], self.buckets)
-        for t in (INSPECTIONS, VIOLATIONS):
-            for path in files.list_files(self.spark, self._log(t)):
-                name = path.rsplit("/", 1)[-1]
-                files.write_text(self.spark, f"{fresh._log(t)}/{name}",
-                                 files.read_text(self.spark, path))
-        return fresh
-
 
 def _observed(obs: Observation, records: DataFrame, checks: list) -> dict:
     """The checks observed while the pull was written.
@@ -361,8 +316,6 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from platewise.plans.state import warehouse
     w = warehouse(spark, data_dir)
-    runner = RefreshRunner(spark, f"{w.progress}/refresh_runner")
-    if not runner.started(INSPECTIONS):
-        runner.start(w.table("initial_inspections"))
+    runner = RefreshRunner(spark, f"{w.progress}/refresh_runner", w.table("initial_inspections"))
     runner.run(w.landed("inspection_feed"))
     return runner.table(INSPECTIONS)

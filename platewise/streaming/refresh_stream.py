@@ -30,7 +30,7 @@ from platewise.sources import schemas as S
 MANIFEST_SCHEMA = "pull_id long, pulled_at string"
 
 
-def land_pulls(spark: SparkSession, feed: DataFrame, landing: str) -> int:
+def land_pulls(spark: SparkSession, feed: DataFrame, landing: str, inspections: DataFrame | None = None) -> int:
     """Copy every pull of ``feed`` not yet announced under ``landing`` and announce it.
 
     Records go to ``records/pull_id=<id>``, large pulls in several files. The
@@ -38,11 +38,20 @@ def land_pulls(spark: SparkSession, feed: DataFrame, landing: str) -> int:
     order, the order in which the file stream source reads them. A stop in
     between leaves pulls unannounced; they are written anew. Returns the number
     of new pulls.
+
+    For violations, ``inspections`` names the inspections pulls whose outcome is
+    known (``pull_id, pulled_at``). A pull waits, and all later ones with it, until its run's
+    inspections are among them, or later ones, which shows that the run had none.
     """
     known = {p.rsplit("/", 1)[-1] for p in files.list_files(spark, f"{landing}/manifests")}
     pulls = (feed.where("pull_id IS NOT NULL").groupBy("pull_id").agg(F.min("pulled_at").alias("pulled_at"))
              .orderBy("pulled_at", "pull_id").collect())
     new = [r for r in pulls if f"pull-{r.pull_id}.json" not in known]
+    if inspections is not None and new:
+        known_runs = {r.pull_id: r.pulled_at for r in inspections.select("pull_id", "pulled_at").collect()}
+        newest = max(known_runs.values(), default=None)
+        waiting = [r.pull_id not in known_runs and (newest is None or r.pulled_at > newest) for r in new]
+        new = new[:waiting.index(True)] if True in waiting else new
     if new:
         (feed.where(F.col("pull_id").isin([r.pull_id for r in new])).hint("rebalance", "pull_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -64,8 +73,9 @@ def _announced(batch: DataFrame) -> list[int]:
     return sorted(r.pull_id for r in batch.select("pull_id").collect())
 
 
-def _run_stream(spark: SparkSession, manifests: str, checkpoint: str, handle) -> None:
-    stream = (spark.readStream.schema(MANIFEST_SCHEMA)
+def run_manifest_stream(spark: SparkSession, manifests: str, checkpoint: str, handle, schema: str = MANIFEST_SCHEMA) -> None:
+    """Give ``handle`` every manifest not handled yet, one per micro-batch."""
+    stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", 1).json(manifests))
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
@@ -83,7 +93,7 @@ def stream_inspection_pulls(spark: SparkSession, runner: RN.RefreshRunner, landi
             if pull_id not in runner.committed(RN.INSPECTIONS):
                 runner.apply_inspections(read_pull(spark, landing, pull_id, S.INSPECTION_FEED_SCHEMA),
                                          pull_id, stage=False)
-    _run_stream(spark, f"{landing}/manifests", checkpoint, handle)
+    run_manifest_stream(spark, f"{landing}/manifests", checkpoint, handle)
 
 
 def stream_violation_pulls(spark: SparkSession, runner: RN.RefreshRunner, landing: str,
@@ -100,7 +110,7 @@ def stream_violation_pulls(spark: SparkSession, runner: RN.RefreshRunner, landin
             if pull_id not in runner.committed(RN.VIOLATIONS):
                 runner.apply_violations(read_pull(spark, landing, pull_id, S.VIOLATION_FEED_SCHEMA),
                                         pull_id, statuses.get(pull_id), stage=False)
-    _run_stream(spark, f"{landing}/manifests", checkpoint, handle)
+    run_manifest_stream(spark, f"{landing}/manifests", checkpoint, handle)
 
 
 def refresh_inspections_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,22 +118,22 @@ def refresh_inspections_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from platewise.plans.state import warehouse
     w = warehouse(spark, data_dir)
     root = f"{w.progress}/inspections_stream"
-    runner = RN.RefreshRunner(spark, f"{root}/runner")
-    if not runner.started(RN.INSPECTIONS):
-        runner.start(w.table("initial_inspections"))
+    runner = RN.RefreshRunner(spark, f"{root}/runner", w.table("initial_inspections"))
     land_pulls(spark, w.landed("inspection_feed"), f"{root}/landing")
     stream_inspection_pulls(spark, runner, f"{root}/landing", f"{root}/checkpoint")
     return runner.table(RN.INSPECTIONS)
 
 
 def refresh_violations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations table after streaming every landed pull, one per batch."""
+    """The violations table after streaming every landed pull, one per batch.
+
+    A pull whose run's inspections may still come is left for a later call.
+    """
     from platewise.plans.state import warehouse
     w = warehouse(spark, data_dir)
     root = f"{w.progress}/violations_stream"
-    runner = RN.RefreshRunner(spark, f"{root}/runner")
-    if not runner.started(RN.VIOLATIONS):
-        runner.start(None, w.table("initial_violations"))
-    land_pulls(spark, w.landed("violation_feed"), f"{root}/landing")
-    stream_violation_pulls(spark, runner, f"{root}/landing", f"{root}/checkpoint", w.table("inspection_outcomes"))
+    runner = RN.RefreshRunner(spark, f"{root}/runner", violations=w.table("initial_violations"))
+    outcomes = w.table("inspection_outcomes")
+    land_pulls(spark, w.landed("violation_feed"), f"{root}/landing", outcomes)
+    stream_violation_pulls(spark, runner, f"{root}/landing", f"{root}/checkpoint", outcomes)
     return runner.table(RN.VIOLATIONS)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from platewise.plans import refresh as RF
@@ -108,11 +110,10 @@ def test_pull_by_pull_equals_one_pass_and_resumes(spark, scratch):
     expected_i, outcomes = RF.replay_inspections(init_i, ifeed)
     expected_v, _ = RF.replay_violations(init_v, vfeed, outcomes)
 
-    runner = RN.RefreshRunner(spark, f"{scratch}/runner")
-    runner.start(init_i, init_v)
+    runner = RN.RefreshRunner(spark, f"{scratch}/runner", init_i, init_v)
     assert runner.run(ifeed, vfeed, stop_after=2) == 2           # stopped after two pulls
     assert set(runner.committed(RN.INSPECTIONS)) == {P1[0], P2[0]}
-    resumed = RN.RefreshRunner(spark, f"{scratch}/runner")     # a new job picks it up
+    resumed = RN.RefreshRunner(spark, f"{scratch}/runner", init_i, init_v)     # a new job picks it up
     assert resumed.run(ifeed, vfeed) == 3
     assert resumed.run(ifeed, vfeed) == 0                        # nothing is applied twice
     assert sorted(resumed.table(RN.INSPECTIONS).collect()) == sorted(expected_i.collect())
@@ -128,8 +129,7 @@ def test_streams_apply_one_pull_per_batch(spark, scratch):
     init_i, init_v = _initial(spark)
     expected_i, outcomes = RF.replay_inspections(init_i, ifeed)
     expected_v, _ = RF.replay_violations(init_v, vfeed, outcomes)
-    runner = RN.RefreshRunner(spark, f"{scratch}/runner")
-    runner.start(init_i, init_v)
+    runner = RN.RefreshRunner(spark, f"{scratch}/runner", init_i, init_v)
     assert RS.land_pulls(spark, ifeed, f"{scratch}/i") == 4
     assert RS.land_pulls(spark, ifeed, f"{scratch}/i") == 0
     RS.stream_inspection_pulls(spark, runner, f"{scratch}/i", f"{scratch}/ick")
@@ -182,18 +182,69 @@ def test_applying_a_pull_twice_changes_nothing(spark):
     assert sorted(twice.collect()) == sorted(once.collect())
 
 
-def test_runner_base_is_bucketed_and_compacts(spark, scratch):
+def test_violations_wait_for_their_inspections(spark, scratch):
     ifeed, vfeed = _feeds(spark)
-    init_i, init_v = _initial(spark)
-    runner = RN.RefreshRunner(spark, f"{scratch}/runner")   # buckets = shuffle partitions
-    runner.start(init_i, init_v)
-    runner.run(ifeed, vfeed)
-    plan = runner.table(RN.INSPECTIONS)._jdf.queryExecution().executedPlan().toString()
-    # Only the change side is exchanged; the bucketed base keeps its partitioning.
-    assert plan.count("Exchange hashpartitioning") == 1
-    compacted = runner.compact(f"{scratch}/compacted")
-    assert compacted.run(ifeed, vfeed) == 0                      # the log came along
-    assert sorted(compacted.table(RN.INSPECTIONS).collect()) == \
-        sorted(runner.table(RN.INSPECTIONS).collect())
-    assert sorted(compacted.table(RN.VIOLATIONS).collect()) == \
-        sorted(runner.table(RN.VIOLATIONS).collect())
+    _, init_v = _initial(spark)
+    _, outcomes = RF.replay_inspections(_initial(spark)[0], ifeed)
+    runner = RN.RefreshRunner(spark, f"{scratch}/runner", violations=init_v)
+
+    def stream(known):
+        landed = RS.land_pulls(spark, vfeed, f"{scratch}/v", known)
+        if landed:
+            RS.stream_violation_pulls(spark, runner, f"{scratch}/v", f"{scratch}/vck", known)
+        return landed
+
+    assert stream(outcomes.limit(0)) == 0
+    assert stream(outcomes.where(F.col("pull_id") == P1[0])) == 1      # the second run's inspections are still to come
+    assert runner.committed(RN.VIOLATIONS) == {P1[0]: "success"}
+    assert stream(outcomes) == 2                                      # the last pull's inspections may still land
+    assert runner.committed(RN.VIOLATIONS) == {P1[0]: "success", P2[0]: "skipped", P3[0]: "failure"}
+    later = spark.createDataFrame([(20240205, dt.datetime(2024, 2, 5), "success")], "pull_id long, pulled_at timestamp_ntz, status string")
+    assert stream(outcomes.select("pull_id", "pulled_at", "status").unionByName(later)) == 1
+    assert runner.committed(RN.VIOLATIONS)[20240130] == "success"
+
+
+def test_a_replay_leaves_the_last_stage_and_a_commit_per_pull(spark):
+    w = warehouse(spark, data_dir("sf0.001"))
+    w.table("refreshed_violations")
+    runner = w.refresh_runner()
+    for table, feed, columns in ((RN.INSPECTIONS, w.landed("inspection_feed"), S.RAW_INSPECTION_COLUMNS),
+                                 (RN.VIOLATIONS, w.landed("violation_feed"), S.RAW_VIOLATION_COLUMNS)):
+        pulls = {r.pull_id for r in feed.select("pull_id").distinct().collect()}
+        assert pulls <= set(runner.committed(table))
+        stage = spark.read.parquet(runner.stage_path(table))
+        assert stage.columns == columns and stage.count() == RF.latest_pull(feed).count() > 0
+
+
+def test_each_request_is_answered_once_when_its_file_is_rewritten(spark, scratch):
+    source, data = data_dir("sf0.001"), f"{scratch}/data"
+    for name in LANDED:
+        if name != "score_requests":
+            spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    # Made-up requests; the last one arrives later.
+    ask = '{"latitude": 33.7, "longitude": -84.4, "num_scores": 2, "token": "t", "token_type": "b"}'
+    rows = [(i, dt.datetime(2024, 5, 1, i), ask if i != 2 else "{") for i in range(1, 5)]
+
+    def write(rows):  # one file, as the feed delivers it
+        pq.write_table(pa.Table.from_pylist([dict(zip(("request_id", "received_at", "payload"), r)) for r in rows]),
+                       f"{data}/score_requests.parquet")
+
+    write(rows[:3])
+    first = SS.score_requests_stream(spark, data).collect()
+    assert sorted({r.request_id for r in first}) == [1, 3]
+    write(rows)
+    out = f"{warehouse(spark, data).progress}/scoring"
+    second = SS.score_requests_stream(spark, data).collect()
+    assert sorted({r.request_id for r in second}) == [1, 3, 4] and len(second) == 6
+    assert sorted(r for r in second if r.request_id != 4) == sorted(first)
+    assert len(files.list_dirs(spark, f"{out}/answers")) == 2
+    assert [r.request_id for r in SS.read_rejected(spark, out).collect()] == [2]
+
+
+def test_requests_stream_in_the_order_received(spark, scratch):
+    rows = spark.createDataFrame([(i, dt.datetime(2024, 5, 1) - dt.timedelta(hours=i), None) for i in range(40)], S.SCORE_REQUESTS_SCHEMA)
+    assert SS.land_requests(spark, rows, scratch, per_batch=10) == 40
+    names = [p.rsplit("/", 1)[-1] for p in files.list_files(spark, f"{scratch}/manifests")]
+    parts = [spark.read.parquet(f"{scratch}/{n[:11]}/part={int(n[12:18])}").toPandas().received_at for n in names]
+    assert len(parts) > 1 and all(a.max() < b.min() for a, b in zip(parts, parts[1:]))
+    assert SS.land_requests(spark, rows, scratch, per_batch=10) == 0

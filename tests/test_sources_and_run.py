@@ -79,8 +79,8 @@ def _pull(spark, pull_id, pulled_at, rows):
 
 def test_scheduled_run_geocodes_after_loading(spark, scratch):
     hist = spark.createDataFrame([], S.INSPECTION_HISTORY_SCHEMA)
-    runner = RN.RefreshRunner(spark, f"{scratch}/runner")
-    runner.start(initial_inspections(hist, spark.createDataFrame([], S.SAVED_GEOCODES_SCHEMA),
+    runner = RN.RefreshRunner(spark, f"{scratch}/runner",
+                 initial_inspections(hist, spark.createDataFrame([], S.SAVED_GEOCODES_SCHEMA),
                                      dt.datetime(2024, 1, 1)),
                  initial_violations(spark.createDataFrame([], S.VIOLATION_HISTORY_SCHEMA),
                                     dt.datetime(2024, 1, 1)))
@@ -117,8 +117,8 @@ def test_geocode_transport_error_is_recorded_for_retry(spark):
 
 
 def test_failed_violations_keep_inspections_and_skip_geocoding(spark, scratch):
-    runner = RN.RefreshRunner(spark, f"{scratch}/runner")
-    runner.start(initial_inspections(spark.createDataFrame([], S.INSPECTION_HISTORY_SCHEMA),
+    runner = RN.RefreshRunner(spark, f"{scratch}/runner",
+                 initial_inspections(spark.createDataFrame([], S.INSPECTION_HISTORY_SCHEMA),
                                      spark.createDataFrame([], S.SAVED_GEOCODES_SCHEMA),
                                      dt.datetime(2024, 1, 1)),
                  initial_violations(spark.createDataFrame([], S.VIOLATION_HISTORY_SCHEMA),
