@@ -8,8 +8,6 @@ stores them once per set of input files.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,16 +183,6 @@ def geocoding_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).table("run_reports").select("pull_id", "addresses_to_geocode", "addresses_geocoded")
 
 
-def initial_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The initial load from CSV deliveries of the historical tables, written first."""
-    w = warehouse(spark, data_dir)
-    root = f"{w.root}/deliveries-{uuid.uuid4().hex}"
-    paths = {n: f"{root}/{n}" for n in ("inspection_history", "violation_history", "saved_geocodes")}
-    for name, path in paths.items():
-        TB.write_delivery(w.landed(name), path, name)
-    return IL.load_deliveries(spark, paths, f"{root}/loaded", w.initial_run_ts)
-
-
 def refresh_stage_history(spark: SparkSession, data_dir: str, pull_id: int | None = None) -> DataFrame:
     """Both raw stage tables as one pull filled them; by default the last but one."""
     feed = TB.read_landed(spark, data_dir, "inspection_feed")

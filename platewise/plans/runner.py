@@ -29,8 +29,11 @@ from platewise.plans import refresh as RF
 from platewise.sources import files
 from platewise.sources import schemas as S
 from platewise.sources import tables as TB
+from platewise.sources.feed import page_records
 
 INSPECTIONS, VIOLATIONS = "inspections", "violations"
+# A pull is typed by at most so many tasks.
+PARTS_OF_PULL = 32
 SKIP_REASON = "inspections pull of the same run failed"
 LOG_SCHEMA = ("pull_id long, pulled_at timestamp_ntz, status string, reason string, "
               "records long")
@@ -222,7 +225,8 @@ class RefreshRunner:
         changes, written in one job that replaces only those pulls' folders."""
         if not pulls:
             return {}
-        part = feed.where(F.col("pull_id").isin(pulls))
+        # Typing is the work here, so a feed that comes as one file is dealt out first.
+        part = feed.where(F.col("pull_id").isin(pulls)).repartition("pull_id", F.pmod(F.xxhash64("inspection_id"), F.lit(PARTS_OF_PULL)))
         if table == INSPECTIONS:
             records = RF.inspection_records(part)
             checked = outcomes or RF.inspection_outcomes(records)
@@ -307,6 +311,24 @@ def run_order(inspection_feed: DataFrame, violation_feed: DataFrame | None) -> l
     return [r.pull_id for r in rows]
 
 
+def refresh_from_pages(spark: SparkSession, root: str, inspections: DataFrame, violations: DataFrame,
+                       inspection_pages: DataFrame, violation_pages: DataFrame) -> RefreshRunner:
+    """The whole refresh of two starting tables from stored feed replies.
+
+    Each run loads its inspections first. The refreshed tables are written to
+    ``tables/`` under ``root``; the runner that is returned has the commit logs.
+    """
+    feeds = []
+    for kind, pages in ((INSPECTIONS, inspection_pages), (VIOLATIONS, violation_pages)):
+        TB.write_table(page_records(pages, kind), f"{root}/records/{kind}")
+        feeds.append(spark.read.parquet(f"{root}/records/{kind}"))
+    runner = RefreshRunner(spark, root, inspections, violations)
+    runner.run(*feeds)
+    for table in (INSPECTIONS, VIOLATIONS):
+        TB.write_table(runner.table(table), f"{root}/tables/{table}")
+    return runner
+
+
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections table of a pull-by-pull refresh that resumes where it stopped.
 

@@ -1,9 +1,10 @@
 """The inspections and violations feeds as Spark sources.
 
-Two ways in:
+Three ways in:
 
 * :func:`read_feed_pages` reads pages already landed as JSON arrays of flat
   records, with the fixed all-text schema of the feed kind;
+* :func:`page_records` reads a table of stored replies, pull by pull;
 * :func:`feed_source` builds a Python data source that reads the live feed
   for a date range: one input partition per day, each paging through that
   day's records with an injected ``fetch`` function (which holds any URL,
@@ -20,8 +21,11 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from platewise.functions.json import parse_whole
 from platewise.sources import schemas as S
 
 # Declared fields per feed kind.
@@ -48,6 +52,21 @@ def read_feed_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
             .option("multiLine", True).json(path))
 
 
+def page_records(pages: DataFrame, kind: str) -> DataFrame:
+    """Records of stored feed replies (``pull_id, pulled_at, body``), as a landed feed table.
+
+    A body is a JSON array of flat objects. Fields an object leaves out are NULL, unknown
+    ones are ignored, an empty array has no records. An unreadable body gives one
+    record with an impossible date, which fails its pull as any bad value does.
+    """
+    fields = feed_fields(kind)
+    schema = T.ArrayType(S.text_schema(fields))
+    readable = F.coalesce(F.schema_of_variant(parse_whole("body")).startswith("ARRAY"), F.lit(False))
+    unreadable = F.array(F.struct(*[F.lit("unreadable page" if f == "date" else None).cast("string").alias(f) for f in fields]))
+    return (pages.select("pull_id", "pulled_at", F.explode(F.when(readable, F.from_json("body", schema)).otherwise(unreadable)).alias("r"))
+            .select("pull_id", "pulled_at", "r.*"))
+
+
 class _Day(InputPartition):
     def __init__(self, day: str):
         super().__init__(day)
@@ -115,8 +134,6 @@ def read_feed(spark: SparkSession, fetch: Fetch, kind: str, start: dt.date,
 
 def as_pull(records: DataFrame, pull_id: int, pulled_at: dt.datetime) -> DataFrame:
     """Stamp freshly read feed records as one landed pull (``pull_id``, ``pulled_at`` first)."""
-    from pyspark.sql import functions as F
-
     from platewise.functions.typing import timestamp_literal
     return records.select(F.lit(pull_id).cast("long").alias("pull_id"),
                           timestamp_literal(pulled_at).alias("pulled_at"), "*")

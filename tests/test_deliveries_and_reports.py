@@ -29,10 +29,6 @@ def test_delivery_keeps_every_text(spark, scratch):
     assert same(TB.read_delivery(spark, f"{scratch}/delivery", "saved_geocodes"), rows)
 
 
-def test_load_from_files_equals_load_from_tables(spark):
-    assert same(Q.initial_load_from_files(spark, FOLDER), Q.initial_load_inspections(spark, FOLDER))
-
-
 def test_stage_of_newest_pull_and_of_failed_ones(spark):
     inspections, violations = (TB.read_landed(spark, FOLDER, n) for n in ("inspection_feed", "violation_feed"))
     outcomes = {r.pull_id: r.status for r in RF.inspection_outcomes(RF.inspection_records(inspections)).collect()}

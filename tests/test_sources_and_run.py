@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from platewise.operators import geocoding as G
+from platewise.plans import refresh as RF
 from platewise.plans import runner as RN
 from platewise.plans import scheduled as SC
 from platewise.plans.initial_load import initial_inspections, initial_violations
@@ -136,3 +137,17 @@ def test_failed_violations_keep_inspections_and_skip_geocoding(spark, scratch):
     assert report.addresses_to_geocode == 0
     assert [r.inspection_id for r in runner.table(RN.INSPECTIONS).collect()] == ["1"]
     assert runner.table(RN.VIOLATIONS).count() == 0
+
+
+def test_records_of_stored_replies(spark):
+    at = dt.datetime(2024, 2, 1, 6)
+    # Made-up replies with awkward texts, an unknown field and an unreadable page.
+    texts = ['a "b" \\ c', " é\n ", ""]
+    bodies = [json.dumps([{"inspection_id": t, "colour": "x", "score": 7} for t in texts]), "[]", '[{"inspection_id": "9"', '{"inspection_id": "9"}', None]
+    pages = spark.createDataFrame([(i, at, b) for i, b in enumerate(bodies)], "pull_id long, pulled_at timestamp_ntz, body string")
+    got = FD.page_records(pages, "inspections")
+    assert got.columns == S.INSPECTION_FEED_SCHEMA.fieldNames()
+    assert sorted(((r.pull_id, r.inspection_id or "", r.score, r.date, r.facility) for r in got.collect()), key=str) == sorted(
+        [(0, t, "7", None, None) for t in texts] + [(i, "", None, "unreadable page", None) for i in (2, 3, 4)], key=str)
+    outcomes = {r.pull_id: r.status for r in RF.inspection_outcomes(RF.inspection_records(got)).collect()}
+    assert outcomes == {0: "success", 2: "failure", 3: "failure", 4: "failure"}
