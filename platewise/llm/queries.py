@@ -12,6 +12,7 @@ from platewise.llm import (chat, decontamination, language_model, licenses, mixi
                            simhash, spelling, token_files, toxicity)
 from platewise.llm.stores import table
 from platewise.session import work_dir
+from platewise.sources import files
 
 # Ends a document in token files.
 END_ID = 2
@@ -70,8 +71,9 @@ def chat_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Licences and licence notices in every document."""
-    return licenses.find_licenses(table(spark, folder, "documents"))
+    """Licences and licence notices in every document; a table ``licenses`` of the folder replaces the usual list."""
+    known = table(spark, folder, "licenses") if files.exists(spark, f"{folder.rstrip('/')}/licenses.parquet") else None
+    return licenses.find_licenses(table(spark, folder, "documents"), known)
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:

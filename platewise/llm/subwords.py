@@ -51,6 +51,10 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
         self.most = most
+        # Special tokens are found in the text as written. In other capitals their letters are plain text, which
+        # lower-casing first would hide; such texts are encoded as a whole.
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.opening = os.path.commonprefix(self.special)
         self.known = _Known(self._encode)
         # Does the tokenizer hand a word of plain letters to its model byte by byte, and the marks
         # after it apart? Then only the letters need the model.
@@ -71,18 +75,21 @@ class WordEncoder:
     def _packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of ``text`` as little-endian unsigned integers of type ``dtype``."""
+    def words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, as little-endian unsigned integers of type ``dtype``."""
         if len(self.known) > self.most:
             self.known.clear()
-        return b"".join(map(self.known.__getitem__, (text or "").encode().lower().split()))
+        return list(map(self.known.__getitem__, words))
 
-    def n_ids(self, word: bytes) -> int:
-        """Number of ids of one word in small letters."""
-        return len(self.known[word]) // int(self.dtype[-1])
+    def encode(self, text: str | None) -> bytes:
+        """Ids of ``text``, one word after another."""
+        small = (text or "").encode().lower()
+        if self.special and self.opening in small and any(t in small for t in self.special):
+            return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(self.words(small.split()))
 
 
 @functools.lru_cache(maxsize=1)
-def shared_encoder(tokenizer_json: str) -> WordEncoder:
+def shared_encoder(tokenizer_json: str, most: int = REMEMBERED) -> WordEncoder:
     """The encoder of this process: a worker's later tasks find the words of its earlier ones."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, most)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -32,7 +33,8 @@ def docs(spark):
     """Made-up documents with NULLs, empty and long texts, repeated rows and clashing column names."""
     long = prose(1, 6000)
     texts = [prose(2, 120), prose(2, 120) + " end", prose(3, 80), prose(3, 80), "", None, " \t\n", "one", long, long,
-             "A, B!\nA, B!\n x ### $5 é", "<|end|> " + prose(4, 60)]
+             "A, B!\nA, B!\n x ### $5 é", "<|end|> " + prose(4, 60),
+             "A <|endoftext|> b <|ENDOFTEXT|> c <|StartOfText|>"]
     rows = [(i, t, "en", f"s{i % 3}", 0, "x", 1) for i, t in enumerate(texts)]
     rows += [rows[2], (None, prose(2, 120), None, None, None, None, None), (3, "other text of a repeated id", "xx", "s0", 1, "", 2)]
     return spark.createDataFrame(rows, DOCS)
@@ -216,6 +218,7 @@ def test_classifiers_on_held_out_documents(spark, docs, none, score, label, leas
     got = score(spark.read.parquet(f"{folder}/documents.parquet"), labels)
     held = got.where("held_out").join(labels, "doc_id").where(f"{label} is not null").toPandas()
     assert (held.predicted == held[label]).mean() >= least
+    assert held.predicted[held[label] == 1].mean() >= 0.85 and held.predicted[held[label] == 0].mean() <= 0.02
     assert score(docs, labels.limit(0)).count() == docs.count() and score(none, labels).count() == 0
 
 
@@ -236,12 +239,21 @@ def test_scores_do_not_depend_on_which_words_count_as_frequent(docs):
     assert np.allclose(sorted(r.score for r in few), sorted(r.score for r in all_words))
 
 
-def test_training_covers_every_id():
-    texts = [np.arange(n, dtype="<u4") for n in (1, 31, 32, 33, 200)]
-    batch = pa.RecordBatch.from_arrays([pa.array([t.tobytes() for t in texts])], ["ids"])
-    parts = list(language_model.training_windows(iter([batch]), 999, most=2))
-    pairs = [(int(a), int(b)) for lines, known in parts for a, b in zip(lines[:, :-1][known], lines[:, 1:][known])]
-    assert pairs == [(int(i) - 1, int(i)) for t in texts for i in t]
+def test_windows_cover_every_id_or_an_even_share():
+    for n in (1, 31, 32, 33, 200):
+        ids = np.arange(n, dtype="<u4")
+        lines, known = language_model._lines(pa.array([x.tobytes() for x in language_model.drawn_windows(ids, 1.0, 999)[0]], pa.binary()))
+        pairs = [(int(a), int(b)) for a, b in zip(lines[:, :-1][known], lines[:, 1:][known])]
+        assert pairs == [(i - 1, i) for i in range(n)] and (lines[:, 1:][~known] == 999).all()
+    lines, u = language_model.drawn_windows(np.zeros(320_000, "<u4"), 0.1, 999)
+    assert abs(len(lines) - 1000) < 20 and abs(u.mean() - 0.05) < 0.005
+
+
+def test_scores_do_not_depend_on_tasks_and_counts_may_be_large(docs):
+    spread, together = (sorted((r.n_tokens, r.score) for r in language_model.language_scores(
+        docs.repartition(n), tokenizer_file(), shard_windows=100).collect()) for n in (7, 1))
+    assert np.allclose(spread, together, atol=1e-3)
+    assert language_model._Counts({b"the": 5_000_000_000})[b"the"] == 5_000_000_000
 
 
 def test_attention_scores_each_id_once():
@@ -287,3 +299,23 @@ def test_licenses(spark, none):
     got = sorted((r.doc_id, r.license, r.whole_text, r.n_lines) for r in licenses.find_licenses(docs).collect())
     assert got == [(1, "MIT", True, 0), (2, "MIT", False, 1)]
     assert licenses.find_licenses(none).count() == 0
+
+
+def test_licence_files_in_any_wrapping(spark):
+    whole = [(name, text) for name, text in licenses.KNOWN if len(text) > 300]
+    assert len(whole) == 6
+    rows = []
+    for name, text in whole:
+        for title in ("", f"{name.split('-')[0]} License\n\n", f"The {name.split('-')[0]} License ({name})\n"):
+            if title and name == "Unlicense":
+                continue
+            for width in (50, 72, 79, 10_000):  # made-up holder
+                body = "\n\n".join(textwrap.fill(p, width) for p in re.split(r"\n\s*\n", text))
+                rows += [(name, f"{title}Copyright (c) 2019-2021 Jane Roe\n\n{body}\n"), (name, f"{title}{body}")]
+            if name not in ("Unlicense",):
+                rows.append((name, " ".join(f"{title} Copyright 2020 Jane Roe. {text}".split())))
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, (_, t) in enumerate(rows)], "doc_id int, text string, form string, n int")
+    got = {r.doc_id: r.license for r in licenses.find_licenses(docs).where("whole_text").collect()}
+    assert [i for i, (name, _) in enumerate(rows) if got.get(i) != name] == []
+    long = spark.createDataFrame([(1, whole[0][1] * 3000), (2, "copyright " * 100_000)], "doc_id int, text string")
+    assert licenses.find_licenses(long).where("whole_text").count() == 0
