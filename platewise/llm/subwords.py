@@ -25,14 +25,17 @@ def _as_characters(word: bytes) -> str:
 
 
 class _Known(dict):
-    """Ids of each word seen, as bytes; unseen words are encoded when first asked for."""
+    """Ids of each word seen, as bytes; unseen words are encoded when first asked for.
 
-    def __init__(self, encode):
+    ``older`` holds words seen earlier, so that frequent ones outlive a renewal.
+    """
+
+    def __init__(self, encode, older: dict[bytes, bytes]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, older
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = self.encode(word)
+        ids = self[word] = self.older.get(word) or self.encode(word)
         return ids
 
 
@@ -55,7 +58,7 @@ class WordEncoder:
         # lower-casing first would hide; such texts are encoded as a whole.
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.opening = os.path.commonprefix(self.special)
-        self.known = _Known(self._encode)
+        self.known = _Known(self._encode, {})
         # Does the tokenizer hand a word of plain letters to its model byte by byte, and the marks
         # after it apart? Then only the letters need the model.
         first, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
@@ -65,6 +68,8 @@ class WordEncoder:
             == [_as_characters(letters.encode()), marks] for marks in [*map(chr, MARKS), MARKS.decode()])
 
     def _encode(self, word: bytes) -> bytes:
+        if self.direct and word.isalpha():  # ASCII letters only
+            return self._packed([t.id for t in self.model.tokenize(word.decode())])
         stem = word.rstrip(MARKS)
         if self.direct and LETTERS.fullmatch(stem.decode()):
             if len(stem) < len(word):
@@ -77,8 +82,9 @@ class WordEncoder:
 
     def words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word, as little-endian unsigned integers of type ``dtype``."""
-        if len(self.known) > self.most:
-            self.known.clear()
+        if len(self.known) > self.most // 2:
+            self.known.older = {}
+            self.known = _Known(self._encode, self.known)
         return list(map(self.known.__getitem__, words))
 
     def encode(self, text: str | None) -> bytes:
