@@ -189,7 +189,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     gates = {"email": text.contains("@"), "ip": text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"),
              "card": text.rlike(r"[0-9](?:[\x20-]?[0-9]){12}"), "phone": text.contains("+")}
-    more = {"email": text.rlike(r"[\[(]at[\])]| at [A-Za-z0-9-]++(?:\.[A-Za-z0-9]| ?[\[(]dot| dot )"), "ip": text.rlike(r"[0-9A-Fa-f]:[0-9A-Fa-f]++:[0-9A-Fa-f]"), "card": gates["card"],
+    more = {"email": text.rlike(r"[\[(]at[\])]| at [A-Za-z0-9-]++(?:\.[A-Za-z0-9]| ?[\[(]dot| dot )"),
+            "ip": text.rlike(r"[0-9A-Fa-f]:[0-9A-Fa-f]++:[0-9A-Fa-f]"), "card": gates["card"],
             "phone": text.rlike(r"[0-9][ .-][0-9]{4}"), "token": text.rlike("[0-9]"),
             "person": text.rlike(rf"(?:^|\W)(?:{'|'.join(GIVEN_NAMES)}) \p{{Lu}}")}
     raw = stores.keep(docs.select("doc_id", *[_matches(text, KINDS[k], gates[k]).alias(k) for k in KINDS],
