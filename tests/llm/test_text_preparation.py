@@ -72,10 +72,14 @@ def judged(spark):
              "token": (prose(7, 70) + " token = " + "0123456789abcdef" * 3, "en"),
              "symbols": (prose(8, 300).replace(" ", "### "), "en"),
              "cyrillic": (prose(9, 200).translate(cyrillic), "ru"),
+             "own tag": (" ".join(np.random.default_rng(12).choice(content, 300)), "zz"),
+             "own tag of symbols": (prose(13, 300).replace(" ", "### "), "yy"),
+             "wrong tag": (prose(14, 200), "de"),
              "untagged cyrillic": (prose(10, 200).translate(cyrillic), None),
              "untagged symbols": (prose(11, 300).replace(" ", "### "), None)}
     rows = [(i, prose(100 + i, 200), "en", "ordinary") for i in range(40)]
     rows += [(100 + i, text, lang, name) for i, (name, (text, lang)) in enumerate(texts.items())]
+    rows += [(200 + i, " ".join(np.random.default_rng(15).choice(content, 300)), "xx", "copies") for i in range(30)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, name string")
     return {r.doc.name: r for r in quality_rules.judge(table).collect()}
 
@@ -85,6 +89,22 @@ def test_texts_without_function_words_are_rejected(judged):
     assert not judged["word list"].base_failed and not judged["word list"].kept
 
 
+def test_junk_cannot_be_its_own_reference(judged):
+    for name in ("own tag", "own tag of symbols", "copies"):
+        assert not judged[name].base_failed and not judged[name].kept
+    assert judged["wrong tag"].kept
+
+
+def test_trusted_references_replace_those_of_the_table(spark):
+    def table(texts):
+        return spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    content = [w for w in WORDS if w not in quality_rules.FUNCTION_WORDS]
+    junk = table([" ".join(np.random.default_rng(i).choice(content, 300)) for i in range(30)])
+    trusted = quality_rules.language_references(quality_rules.text_counts(table([prose(i, 200) for i in range(30)])))
+    assert quality_rules.judge(junk).where("kept").count() == 30
+    assert quality_rules.judge(junk, references=trusted).where("kept").count() == 0
+
+
 def test_one_long_token_does_not_reject_prose(judged):
     assert judged["token"].class_distance > 0.17 and judged["token"].kept
     assert not judged["symbols"].base_failed and not judged["symbols"].kept
