@@ -26,13 +26,19 @@ class Stores:
         self.spark = spark
         self.root = f"{work_dir(spark)}/platewise/{label}-{uuid.uuid4().hex}"
         self._made: list[str] = []
+        self._read: list[DataFrame] = []
 
     def keep(self, df: DataFrame, codec: str = "zstd") -> DataFrame:
         """Write ``df`` as Parquet and return it as read back."""
         path = f"{self.root}/{len(self._made)}"
         df.write.option("compression", codec).parquet(path)
         self._made.append(path)
-        return self.spark.read.parquet(path)
+        self._read.append(self.spark.read.parquet(path))
+        return self._read[-1]
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove this job's tables except those that ``keep`` returned as ``needed``."""
+        self.drop_all_but(*[i for i, df in enumerate(self._read) if any(df is n for n in needed)])
 
     def drop_all_but(self, *last: int) -> None:
         """Remove this job's tables except the numbered ones (-1 is the newest)."""

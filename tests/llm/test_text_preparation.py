@@ -203,6 +203,38 @@ def test_source_mix(spark, none):
     assert mixing.mixed(none).count() == 0
 
 
+def test_inclusion_adds_up_to_what_is_wanted(spark):
+    words = {0: 1000, 4: 500, 12: 800, 20: 0, -8: 3000}
+    levels = spark.createDataFrame([(s, w, k, n) for s, w in (("a", 2000.0), (None, 4800.0), ("b", 0.0)) for k, n in words.items()],
+                                   "source string, wanted double, step int, words bigint")
+    for source, wanted in (("a", 2000), (None, 4800), ("b", 0)):
+        share = {r.step: r.share for r in mixing.inclusion(levels).collect() if r.source == source}
+        assert sum(share[k] * n for k, n in words.items()) == pytest.approx(wanted)
+        free = [k for k in words if share[k] < 1]
+        assert all(share[k] == pytest.approx(share[-8] * 2 ** ((k + 8) / 4)) for k in free)
+
+
+def test_draws_match_their_probabilities(spark):
+    rows = [(s * 100 + i, "w " * (10 * 4 ** (i % 4)), f"{s:02}") for s in range(90) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    groups = {}
+    for r in mixing.with_copies(docs).collect():
+        extra = r.copies - int(r.target / r.source_size + 1e-9)
+        groups.setdefault((round(r.target), r.size), []).append((extra, r.share))
+    assert len(groups) == 12 and len({round(share[0][1], 3) for share in groups.values()}) > 6
+    for drawn in groups.values():
+        extra, share = np.mean(drawn, axis=0)
+        assert abs(extra - share) < 0.08 and {e for e, _ in drawn} <= {0, 1}
+
+
+def test_repeated_rows_are_drawn_one_by_one(spark):
+    rows = [(1, "w " * 10, "a", 0)] * 1000 + [(2, "v " * 10, "b", 0)] * 1000
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size int").repartition(7)
+    got = mixing.mix_report(docs).groupBy("doc_id", "target").agg({"taken": "sum"}).collect()
+    assert len(got) == 2 and all(abs(r["sum(taken)"] - r.target) <= 10 for r in got)
+    assert mixing.mixed(docs).columns == docs.columns
+
+
 def test_token_files_round_trip(spark, docs, none, scratch):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_file())
