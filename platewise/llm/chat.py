@@ -37,9 +37,10 @@ def rotated(turns: DataFrame, most_turns: int = 512, run_turns: int = 64, contex
     words, end mark included) and ``n_turns``.
 
     A dialogue of up to ``most_turns`` rows is one part, numbered 0. A longer one
-    has parts of ``run_turns`` rows; each later part begins with the instructions
-    of the first one and the ``context_turns`` rows before it, which are no
-    targets there.
+    has parts of ``run_turns`` rows, since a record repeats all turns for each
+    speaker and no value may exceed 2 GB. Each later part begins with all
+    instructions given so far, equal ones once, and the ``context_turns`` rows
+    before it, which are no targets there.
 
     Turns follow their number; ties (repeated rows too, which all stay) follow
     role and text. Turns without a number come in parts of their own, numbered
@@ -68,9 +69,13 @@ def rotated(turns: DataFrame, most_turns: int = 512, run_turns: int = 64, contex
     at = F.col("row") - F.col("_first") + F.col("_before")
     rows = rows.withColumns({"run": F.coalesce(F.floor(at / run_turns), F.lit(0)),
                              "last": F.coalesce(F.floor((F.col("_all") - 1) / run_turns), F.lit(0))})
-    until = (F.when((F.col("role") == INSTRUCTIONS) & (F.col("run") == 0), F.col("last"))
-             .when(at % run_turns >= run_turns - context_turns, F.least(F.col("run") + 1, "last")).otherwise(F.col("run")))
-    rows = rows.select("*", F.explode(F.sequence("run", until)).alias("shown"))
+    told = F.col("role") == INSTRUCTIONS
+    until = F.when(~told & (at % run_turns >= run_turns - context_turns), F.least(F.col("run") + 1, "last")).otherwise(F.col("run"))
+    earlier = (rows.where(told & (F.col("last") > 0)).groupBy("conv_id", "loose", "role", "text")
+               .agg(F.min("row").alias("row"), F.min("run").alias("run"), F.max("last").alias("last")).where("run < last"))
+    columns = ["conv_id", "loose", "row", "role", "text", "run"]
+    rows = (rows.select(*columns, F.explode(F.sequence("run", until)).alias("shown"))
+            .unionByName(earlier.select(*columns, F.explode(F.sequence(F.col("run") + 1, "last")).alias("shown"))))
     parts = (rows.groupBy("conv_id", F.when(F.col("loose"), -1 - F.col("shown")).otherwise(F.col("shown")).alias("part"))
              .agg(F.sort_array(F.collect_list(F.struct(
                  "row", "role", "text", (F.col("shown") > F.col("run")).alias("repeated")))).alias("turns")))
