@@ -180,20 +180,30 @@ def near_links(distinct: DataFrame, distance: int, stores: Stores, most: int = 4
         rows = stores.keep(keyed(rows.join(large, ["mask", "part"], "left_semi"), choose[F.col("mask")]).distinct())
 
 
-def _grouped(docs: DataFrame, shingle: int, distance: int, carry: list[str] | None) -> tuple[DataFrame, DataFrame]:
-    """The fingerprinted rows, numbered, and the group of each fingerprint:
-    ``bits, component, component_id, keeper`` (the row that stands for the group)."""
+def _with_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` joined with ``groups(key, n, ...)``. Groups that hold over a ten-thousandth
+    of the ``total``, at most 10,000, are broadcast, so no task receives one whole."""
+    large, small = (groups.where(c).drop("n") for c in (F.col("n") * 10_000 > total, F.col("n") * 10_000 <= total))
+    rest = rows.join(F.broadcast(large.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(large), key).unionByName(rest.join(small, key))
+
+
+def _grouped(docs: DataFrame, shingle: int, distance: int, carry: list[str] | None) -> tuple[DataFrame, DataFrame, int]:
+    """The fingerprinted rows, numbered; the group of each fingerprint as ``bits, n,
+    component_id, keeper`` (its rows, and the row that stands for the group); the number of rows."""
     stores = Stores(docs.sparkSession, "simhash")
     marked = stores.keep(fingerprints(docs, shingle, carry).withColumn("row", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row"))
-    distinct = stores.keep(marked.groupBy("bits").agg(first.alias("first")))
+    distinct = stores.keep(marked.groupBy("bits").agg(first.alias("first"), F.count("*").alias("rows")))
     links = stores.keep(near_links(distinct.select("bits"), distance, stores))
     groups = connected_components(links, stores)
     placed = stores.keep(distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first", F.coalesce("component", "bits").alias("component")))
-    named = placed.groupBy("component").agg(F.min("first").alias("keeper"))
-    return marked, stores.keep(placed.join(named, "component").select(
-        "bits", F.col("keeper.doc_id").alias("component_id"), F.col("keeper.row").alias("keeper")))
+        "bits", "rows", "first", F.coalesce("component", "bits").alias("component")))
+    named = stores.keep(placed.groupBy("component").agg(F.min("first").alias("keeper"), F.count("*").alias("n")))
+    groups = stores.keep(_with_groups(placed, named, "component", placed.count()).select(
+        "bits", F.col("rows").alias("n"), F.col("keeper.doc_id").alias("component_id"), F.col("keeper.row").alias("keeper")))
+    stores.keep_only(marked, groups)
+    return marked, groups, marked.count()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -205,13 +215,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     rows; a NULL id names a group only where no member has an id. An empty
     table gives an empty result.
     """
-    marked, groups = _grouped(docs, shingle, distance, ["doc_id"])
-    return marked.join(groups, "bits").select(
+    marked, groups, total = _grouped(docs, shingle, distance, ["doc_id"])
+    return _with_groups(marked, groups, "bits", total).select(
         "doc.doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, the one with the smallest ``doc_id``."""
-    marked, groups = _grouped(docs, shingle, distance, None)
-    spare = marked.select("bits", "row").join(groups, "bits").where("row <> keeper").select("row")
+    marked, groups, total = _grouped(docs, shingle, distance, None)
+    spare = _with_groups(marked.select("bits", "row"), groups, "bits", total).where("row <> keeper").select("row")
     return marked.join(spare, "row", "left_anti").select("doc.*")

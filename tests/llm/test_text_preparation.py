@@ -344,6 +344,19 @@ def test_huge_chat_in_consecutive_runs(spark):
     assert [r.text[s.start: s.end][:4] for r in got for s in r.targets] == [r[3] for r in rows[1:]]
 
 
+def test_later_parts_repeat_all_instructions(spark):
+    # Invented turns, with a new instruction in the middle and an old one told again.
+    told = {0: "Be kind.", 300: "Be brief.", 301: "Be kind."}
+    rows = [(c, t, "system" if t in told else "ann", told.get(t, f"a{t}")) for c in (1, None) for t in range(600)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    parts = chat.rotated(turns).collect()
+    assert len(parts) == 20
+    for r in parts:
+        assert r.text.count("Be brief.") == (r.part >= 300 // 64)
+        assert r.text.count("Be kind.") == 1 + (r.part == 300 // 64)
+    assert sum(len(r.targets) for r in parts) == 2 * 597
+
+
 def test_licenses(spark, none):
     mit = dict(licenses.KNOWN[:1])["MIT"]
     docs = spark.createDataFrame([(1, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", "")), (2, "Text.\nreleased under the MIT licence\nmore"),
