@@ -338,18 +338,29 @@ def test_huge_chat_in_consecutive_runs(spark):
     # Invented turns; many share a number and are equal.
     rows = [(1, 0, "system", "Be kind.")] + [(1, 1 + t // 2, "ann", f"a{t // 2:03}") for t in range(299)]
     turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
-    got = sorted(chat.rotated(turns, most_turns=100, run_turns=50, context_turns=10).collect(), key=lambda r: r.part)
+    got = sorted(chat.rotated(turns, run_turns=50, context_turns=10).collect(), key=lambda r: r.part)
     assert [r.n_turns for r in got] == [50] + [61] * 5
     assert all(r.text.startswith("<|system|>\nBe kind.") for r in got)
     assert [r.text[s.start: s.end][:4] for r in got for s in r.targets] == [r[3] for r in rows[1:]]
 
 
+def test_later_turns_leave_earlier_parts_alone(spark):
+    # Invented turns: the second dialogue goes on where the first one ends.
+    rows = [(c, t, ("ann", "bob")[t % 2], f"a{t}") for c, n in ((1, 512), (2, 513), (3, 700)) for t in range(n)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    got = {(r.conv_id, r.part, r.speaker): (r.text, r.targets, r.n_turns) for r in chat.rotated(turns).collect()}
+    assert got[1, 0, "ann"][2] == 512
+    for who in ("ann", "bob"):
+        assert got[1, 0, who] == got[2, 0, who] == got[3, 0, who]
+    assert sum(len(targets) for _, targets, _ in got.values()) == len(rows)
+
+
 def test_later_parts_repeat_all_instructions(spark):
     # Invented turns, with a new instruction in the middle and an old one told again.
     told = {0: "Be kind.", 300: "Be brief.", 301: "Be kind."}
     rows = [(c, t, "system" if t in told else "ann", told.get(t, f"a{t}")) for c in (1, None) for t in range(600)]
     turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
-    parts = chat.rotated(turns).collect()
+    parts = chat.rotated(turns, run_turns=64).collect()
     assert len(parts) == 20
     for r in parts:
         assert r.text.count("Be brief.") == (r.part >= 300 // 64)
