@@ -10,7 +10,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import xxhash
 
@@ -19,6 +18,7 @@ from platewise.llm import (chat, decontamination, language_model, licenses, mixi
 from platewise.llm.components import connected_components
 from platewise.llm.queries import tokenizer_file
 from platewise.llm.stores import Stores
+from platewise.llm.subwords import WordEncoder
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, doc string, copies int"
 WORDS = "the of river stone walks under bright old trees and sings for nobody while rain falls on quiet roofs".split()
@@ -291,14 +291,26 @@ def test_scores_do_not_depend_on_which_words_count_as_frequent(docs):
     assert np.allclose(sorted(r.score for r in few), sorted(r.score for r in all_words))
 
 
-def test_windows_cover_every_id_or_an_even_share():
+def test_windows_cover_every_id_and_spread_evenly():
     for n in (1, 31, 32, 33, 200):
-        ids = np.arange(n, dtype="<u4")
-        lines, known = language_model._lines(pa.array([x.tobytes() for x in language_model.drawn_windows(ids, 1.0, 999)[0]], pa.binary()))
+        lines = language_model.text_windows(np.arange(n, dtype="<u4"))[0]
+        known = lines[:, 1:] != language_model.FILLING
         pairs = [(int(a), int(b)) for a, b in zip(lines[:, :-1][known], lines[:, 1:][known])]
-        assert pairs == [(i - 1, i) for i in range(n)] and (lines[:, 1:][~known] == 999).all()
-    lines, u = language_model.drawn_windows(np.zeros(320_000, "<u4"), 0.1, 999)
-    assert abs(len(lines) - 1000) < 20 and abs(u.mean() - 0.05) < 0.005
+        assert pairs == [(i - 1, i) for i in range(n)] and (lines[:, 1:][~known] == language_model.FILLING).all()
+    lines, u = language_model.text_windows(np.zeros(320_000, "<u4"), 7)
+    assert len(lines) == 10_000
+    assert abs((u < 0.1).sum() - 1000) < 20 and abs(u[u < 0.1].mean() - 0.05) < 0.005
+
+
+def test_attention_learns_from_every_training_text(spark, monkeypatch):
+    seen, fit = [], language_model.fit_attention
+    monkeypatch.setattr(language_model, "fit_attention", lambda windows, *more: seen.append(windows.count()) or fit(windows, *more))
+    rows = [(i, prose(i, 400)) for i in range(40)]
+    language_model.language_scores(spark.createDataFrame(rows, "doc_id bigint, text string"), tokenizer_file(), shard_windows=10)
+    encoder = WordEncoder(tokenizer_file())
+    sizes = [1 + sum(len(x) // int(encoder.dtype[-1]) for x in encoder.words(text.encode().split()))
+             for i, text in rows if zlib.crc32(str(i).encode()) % 7 != 2]
+    assert seen == [sum(-(-n // language_model.WINDOW) for n in sizes)]
 
 
 def test_scores_do_not_depend_on_tasks_and_counts_may_be_large(docs):
