@@ -146,3 +146,21 @@ def test_batch_at_the_date_line_the_poles_and_beyond(spark):
                                  "request_id long, latitude double, longitude double, num_scores int")
     got = K.closest_restaurants_batch(reqs, latest).select("request_id", "rank", "restaurant", "distance")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, _brute_force(reqs, latest).collect()))
+
+
+def test_points_are_dealt_to_tasks_by_the_cells_they_open(spark, monkeypatch):
+    tasks, ranked = [], K._ranked
+    monkeypatch.setattr(K, "TASK_WORK", 500)
+    monkeypatch.setattr(K, "_ranked", lambda points, restaurants, n: tasks.append(n) or ranked(points, restaurants, n))
+    # Made-up restaurants on a line; each request asks for the three around it.
+    latest = spark.range(60).selectExpr(
+        "concat('P', lpad(id, 3, '0')) permit_number", "concat('R', id) facility", "'' address", "'' city", "'' state", "'' zipcode",
+        "DATE'2024-01-01' inspection_date", "90 score", "CAST(33 + id / 100 AS decimal(12,7)) latitude", "CAST(-84 AS decimal(12,7)) longitude")
+    requests = spark.range(1, 59).selectExpr("id request_id", "CAST(33 + id / 100 AS double) latitude", "-84D longitude", "3 num_scores")
+    placed = K.place(latest)
+    for batch in (requests, requests.where("request_id > 30")):  # cells serve any number of batches
+        got = {}
+        for r in K.closest_restaurants_batch(batch, placed).collect():
+            got.setdefault(r.request_id, set()).add(r.restaurant)
+        assert got == {r.request_id: {f"R{r.request_id + d}" for d in (-1, 0, 1)} for r in batch.collect()}
+    assert tasks == [-(-58 * (3 + K.OPENED) // 500), -(-28 * (3 + K.OPENED) // 500)]
