@@ -62,7 +62,7 @@ def land_requests(spark: SparkSession, requests: DataFrame, landing: str, per_ba
     return n
 
 
-def answer_batch(batch: DataFrame, latest: DataFrame, out: str, name: str) -> None:
+def answer_batch(batch: DataFrame, latest: DataFrame | K.Restaurants, out: str, name: str) -> None:
     """Validate and answer one batch; write answers and rejected ids under ``name``."""
     mark = TB.scratch_mark()
     valid = N.validate_requests(batch).cache()
@@ -70,7 +70,7 @@ def answer_batch(batch: DataFrame, latest: DataFrame, out: str, name: str) -> No
     answers = N.score_answer(K.closest_restaurants_batch(usable, latest),
                              keep=["request_id", "rank"])
     TB.write_table(answers, f"{out}/answers/{name}")
-    TB.drop_scratch(latest.sparkSession, mark)
+    TB.drop_scratch(batch.sparkSession, mark)
     rejected = valid.where(~N.answerable(valid)).select(
         "request_id", "received_at", N.rejection_reason().alias("reason"))
     TB.write_table(rejected, f"{out}/rejected/{name}")
@@ -78,12 +78,19 @@ def answer_batch(batch: DataFrame, latest: DataFrame, out: str, name: str) -> No
 
 
 def serve_stream(spark: SparkSession, landing: str, latest: DataFrame, out: str, checkpoint: str) -> None:
-    """Answer every announced folder of requests under ``landing``."""
+    """Answer every announced folder of requests under ``landing``.
+
+    The restaurants are dealt to cells once, for all batches.
+    """
+    mark = TB.scratch_mark()
+    restaurants = K.place(latest)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         for row in batch.collect():  # one manifest
             requests = spark.read.schema(S.SCORE_REQUESTS_SCHEMA).parquet(f"{landing}/{row.folder}")
-            answer_batch(requests, latest, out, row.folder.replace("/part=", "-"))
+            answer_batch(requests, restaurants, out, row.folder.replace("/part=", "-"))
     run_manifest_stream(spark, f"{landing}/manifests", checkpoint, handle, MANIFEST_SCHEMA)
+    TB.drop_scratch(spark, mark)
 
 
 def _read_results(spark: SparkSession, folder: str, schema: str) -> DataFrame:
