@@ -164,3 +164,11 @@ def test_points_are_dealt_to_tasks_by_the_cells_they_open(spark, monkeypatch):
             got.setdefault(r.request_id, set()).add(r.restaurant)
         assert got == {r.request_id: {f"R{r.request_id + d}" for d in (-1, 0, 1)} for r in batch.collect()}
     assert tasks == [-(-58 * (3 + K.OPENED) // 500), -(-28 * (3 + K.OPENED) // 500)]
+
+
+def test_what_lies_beyond_a_known_bound_is_dropped_where_it_is_found(spark):
+    # Two made-up cells beside a point that needs five restaurants and knows them within 0.1.
+    point = spark.sql("SELECT 1L _point, 0D _qlat, 0D _qlon, 5 _k, 0D _x, 0D _y, 0D _z, 0.1D _bound, 0L _cx, 0L _cy, 0L _cz")
+    box = ", ".join(f"far _{side}{a}" for a in K.AXES for side in ("lo", "hi"))
+    cells = spark.sql(f"SELECT id _cx, 0L _cy, 0L _cz, 1L _n, {box}, 0L _px, 0L _py, 0L _pz FROM VALUES (1L, 0.01D), (2L, 0.5D) AS t(id, far)")
+    assert [(r["_cx"], r["_k"]) for r in K._open_cells(point, cells).collect()] == [(1, 5)]
