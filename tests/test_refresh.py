@@ -248,3 +248,21 @@ def test_requests_stream_in_the_order_received(spark, scratch):
     parts = [spark.read.parquet(f"{scratch}/{n[:11]}/part={int(n[12:18])}").toPandas().received_at for n in names]
     assert len(parts) > 1 and all(a.max() < b.min() for a, b in zip(parts, parts[1:]))
     assert SS.land_requests(spark, rows, scratch, per_batch=10) == 0
+
+
+def test_a_pull_in_one_file_is_typed_by_several_tasks(spark, tmp_path, monkeypatch):
+    typed = []
+    for name in ("inspection_records", "violation_records"):
+        make = getattr(RF, name)
+        monkeypatch.setattr(RF, name, lambda pull, make=make: typed.append(pull) or make(pull))
+    inspections = spark.createDataFrame([_record(*P1, inspection_id=str(i)) for i in range(40)], S.INSPECTION_FEED_SCHEMA)
+    violations = spark.createDataFrame([_vrecord(*P1, str(i), "1A", "true") for i in range(40)], S.VIOLATION_FEED_SCHEMA)
+    runner = RN.RefreshRunner(spark, str(tmp_path / "runner"))
+    assert runner.apply_inspections(inspections.coalesce(1), P1[0], stage=False) == RF.SUCCESS
+    assert runner.apply_violations(violations.coalesce(1), P1[0], RF.SUCCESS, stage=False) == RF.SUCCESS
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert all(pull.select(F.spark_partition_id()).distinct().count() > 1 for pull in typed)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
