@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -291,6 +292,44 @@ def test_scores_do_not_depend_on_which_words_count_as_frequent(docs):
     assert np.allclose(sorted(r.score for r in few), sorted(r.score for r in all_words))
 
 
+def test_each_different_word_is_looked_up_once():
+    encoder, asked = WordEncoder(tokenizer_file()), []
+    texts = ["The cat\tand the  DOG ", None, "", " \x0b\n", "a\x1cb É\x85é the", "cat " * 50]
+    rows = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    plain = {w: encoder.words([w])[0] for ws in rows for w in ws if w}
+    look_up = encoder.words
+    encoder.words = lambda words: asked.extend(words) or look_up(words)
+    known = language_model._Counts({b"the": 9, b"cat": 4, b"": 6})
+    got = language_model.spelled_texts(pa.record_batch({"doc_id": range(6), "text": texts}), encoder, known).to_pylist()
+    assert sorted(asked) == sorted(plain)
+    end = encoder.tokenizer.get_vocab_size() - 1
+    for r, words in zip(got, rows, strict=True):
+        ids = [np.frombuffer(plain[w], encoder.dtype).tolist() if w else [end] for w in words]
+        assert np.frombuffer(r["ids"], "<u4").tolist() == sum(ids, [])
+        assert np.frombuffer(r["pieces"], "<u4").tolist() == [*map(len, ids)]
+        assert np.frombuffer(r["uses"], "<f4").tolist() == [known[w] for w in words]
+        assert r["rare"] == [w for w in words if w not in known]
+        assert (r["n_tokens"], r["found"]) == (len(words), sum(w in known for w in words))
+        assert math.isclose(r["logs"], sum(math.log10(known[w] + 1) for w in words))
+
+
+def test_company_of_ids_is_counted_within_windows(monkeypatch):
+    monkeypatch.setattr(language_model, "PAIRED", 7)
+    draw = np.random.default_rng(3)
+    lines = draw.integers(0, 90, (20, language_model.WINDOW))
+    lines[-1, 5:] = language_model.FILLING
+    marker = np.full(90, language_model.SINGLE)
+    marker[draw.permutation(90)[: language_model.SINGLE]] = np.arange(language_model.SINGLE)
+    found, wanted = np.ones((2, 90, language_model.SINGLE), np.float32)
+    language_model.add_company(found, lines, marker)
+    for line in lines:
+        for a in line[line >= 0]:
+            for b in line[line >= 0]:
+                if marker[b] < language_model.SINGLE:
+                    wanted[a, marker[b]] += 1
+    assert (found == wanted).all()
+
+
 def test_windows_cover_every_id_and_spread_evenly():
     for n in (1, 31, 32, 33, 200):
         lines = language_model.text_windows(np.arange(n, dtype="<u4"))[0]
